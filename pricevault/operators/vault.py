@@ -257,3 +257,47 @@ def new_satellite_rows(
         load_ts.alias("load_date"),
         F.lit(record_source).alias("record_source"),
     )
+
+
+def satellite_change_only(sat: DataFrame) -> DataFrame:
+    """Observations where a key's price changed (hash-diff change detection).
+
+    Over compacted rows with time and price, a row is kept when it is the
+    key's first or its price differs from the row just before it. The
+    comparison with the previous row runs per time bucket with one borrowed
+    row, so a busy key is spread over many tasks.
+    """
+    from pricevault.operators.sequence import bucket_window, own_rows, with_context
+
+    rows = compact_satellite(sat).where(F.col("observed_at").isNotNull() & F.col("price_usd").isNotNull())
+    ctx = with_context(rows, [KEY], "observed_at", before=1, cols=("price_usd",))
+    prev = F.lag("price_usd").over(bucket_window([KEY], "observed_at"))
+    flagged = own_rows(ctx.withColumn("_prev", prev))
+    return flagged.where(F.col("_prev").isNull() | (F.col("price_usd") != F.col("_prev"))).select(
+        KEY, "observed_at", "price_usd"
+    )
+
+
+def satellite_end_dating(sat: DataFrame) -> DataFrame:
+    """Validity interval of each price version: valid until the key's next change."""
+    from pricevault.operators.sequence import bucket_window, own_rows, with_context
+
+    versions = satellite_change_only(sat)
+    ctx = with_context(versions, [KEY], "observed_at", after=1, cols=("price_usd",))
+    nxt = F.lead("observed_at").over(bucket_window([KEY], "observed_at"))
+    return own_rows(ctx.withColumn("valid_to", nxt)).select(
+        KEY,
+        F.col("observed_at").alias("valid_from"),
+        "valid_to",
+        "price_usd",
+        F.col("valid_to").isNull().alias("is_current"),
+    )
+
+
+def hub_from_symbols(symbols: DataFrame, record_source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Hub rows for distinct cleaned ids: ``(key, symbol, record_source)``."""
+    return (
+        symbols.select("symbol")
+        .distinct()
+        .select(business_key(F.col("symbol")).alias(KEY), "symbol", F.lit(record_source).alias("record_source"))
+    )

@@ -15,8 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Whether a dataset folder exists, via the Hadoop file system of the path.
+
+    None when the file system cannot be reached from this client.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
+    except Exception:
+        return None
+
+
 def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
     """Read a dataset, or None when nothing has been written there yet."""
+    if path_exists(spark, path) is False:
+        return None
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
