@@ -39,24 +39,43 @@ def _file_level(reason: str) -> Column:
     )
 
 
-def _entry(e: Column) -> Column:
-    """Parse one ``(key, value)`` entry into a sortable struct."""
-    fields = parse_object(e["value"])
-    usd = F.try_element_at(fields, F.lit("usd"))
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and hand it to ``body``.
+
+    Spark inlines column expressions into every place that uses them; binding
+    through a one-element array keeps an expensive value (a parsed document,
+    a sorted array) from being recomputed per use.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def materialize(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add ``value`` as column ``name``, computed exactly once per row.
+
+    The column is produced by a generator, which later projections and
+    filters read instead of re-evaluating the expression.
+    """
+    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+
+
+def _parsed(e: Column) -> Column:
+    return F.struct(e["key"].alias("key"), parse_object(e["value"]).alias("fields"))
+
+
+def _priced(x: Column) -> Column:
+    usd = F.try_element_at(x["fields"], F.lit("usd"))
     return F.struct(
-        F.lower(e["key"]).alias("symbol"),
-        e["key"].alias("raw"),
-        fields.isNull().alias("not_object"),
-        usd.isNull().alias("no_usd"),
+        F.lower(x["key"]).alias("symbol"),
+        x["key"].alias("raw"),
+        (x["fields"].isNull() | usd.isNull()).alias("missing"),
         as_number(usd).alias("price"),
     )
 
 
 def _ranked(x: Column) -> Column:
     """Order entries by symbol, valid first, highest price, then raw key."""
-    missing = x["not_object"] | x["no_usd"]
-    valid = ~missing & is_valid_price(x["price"])
-    reason = F.when(missing, F.lit(MISSING)).when(~valid, F.lit(BAD))
+    valid = ~x["missing"] & is_valid_price(x["price"])
+    reason = F.when(x["missing"], F.lit(MISSING)).when(~valid, F.lit(BAD))
     return F.struct(
         x["symbol"].alias("symbol"),
         F.when(valid, 0).otherwise(1).alias("rejected"),
@@ -67,35 +86,37 @@ def _ranked(x: Column) -> Column:
     )
 
 
+def first_per_symbol(sorted_entries: Column) -> Column:
+    """Keep the first element of each run of equal ``symbol`` in a sorted array."""
+    return let(
+        sorted_entries,
+        lambda arr: F.filter(arr, lambda x, i: (i == 0) | (F.get(arr, i - 1)["symbol"] != x["symbol"])),
+    )
+
+
+def entries_expr(content: Column) -> Column:
+    """Validated entries of one response as ``array<struct<symbol, price_usd, reason>>``."""
+
+    def from_doc(doc: Column) -> Column:
+        ranked = F.array_sort(F.transform(F.transform(F.transform(F.map_entries(doc), _parsed), _priced), _ranked))
+        kept = F.transform(first_per_symbol(ranked), lambda x: F.struct(*[x[f].alias(f) for f in _ENTRY_FIELDS]))
+        return (
+            F.when(doc.isNull(), _file_level(MALFORMED))
+            .when(F.size(doc) == 0, _file_level(EMPTY))
+            .otherwise(kept)
+        )
+
+    return F.when(content == "", F.array().cast(_entries_type())).otherwise(let(parse_object(content), from_doc))
+
+
 def with_entry_array(files: DataFrame, content: str = "content", name: str = "_entries") -> DataFrame:
     """Add the validated entries of each file as an array column ``name``.
 
     Elements are ``struct<symbol, price_usd, reason>``; the array is empty
     for zero-byte content and holds one file-level row for malformed or
-    empty documents.
+    empty documents. Each document is parsed once.
     """
-    doc = parse_object(F.col(content))
-    staged = files.withColumn("_doc", doc).withColumn(
-        "_sorted",
-        F.array_sort(
-            F.transform(F.transform(F.map_entries("_doc"), _entry), _ranked)
-        ),
-    )
-    first_of_symbol = F.filter(
-        "_sorted",
-        lambda x, i: (i == 0) | (F.get(F.col("_sorted"), i - 1)["symbol"] != x["symbol"]),
-    )
-    entries = F.transform(
-        first_of_symbol,
-        lambda x: F.struct(*[x[f].alias(f) for f in _ENTRY_FIELDS]),
-    )
-    rows = (
-        F.when(F.col(content) == "", F.array().cast(_entries_type()))
-        .when(F.col("_doc").isNull(), _file_level(MALFORMED))
-        .when(F.size("_doc") == 0, _file_level(EMPTY))
-        .otherwise(entries)
-    )
-    return staged.withColumn(name, rows).drop("_doc", "_sorted")
+    return materialize(files, entries_expr(F.col(content)), name)
 
 
 def parse_entries(files: DataFrame, content: str = "content") -> DataFrame:
