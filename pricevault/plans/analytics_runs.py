@@ -7,10 +7,14 @@ the dashboards.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricevault.functions.timeutil import utc_timestamp
+from pyspark.sql import functions as F
+
+from pricevault.functions.timeutil import utc_date, utc_timestamp
 from pricevault.operators import analytics as A
 from pricevault.operators import ticks as TK
 from pricevault.plans import inputs as I
+from pricevault.plans.workspace import new_workspace
+from pricevault.sinks.files import overwrite_parquet, replace_partitions
 
 # Last hour of the regular hourly price grid.
 GRID_END_HOUR = "2024-03-31 23:00:00"
@@ -19,7 +23,11 @@ FRESHNESS_REF = "2024-04-01 00:00:00"
 
 
 def dedup_ticks(spark: SparkSession, base: str) -> DataFrame:
-    return I.quotes(spark, base)
+    """Cleaned quotes, written as a table partitioned by UTC observation date."""
+    ws = new_workspace(spark, "dedup_ticks")
+    quotes = I.quotes(spark, base).withColumn("obs_date", utc_date(F.col("observed_at")))
+    overwrite_parquet(quotes, f"{ws}/quotes", partition_by=("obs_date",))
+    return spark.read.parquet(f"{ws}/quotes").drop("obs_date")
 
 
 def latest_price_per_coin(spark: SparkSession, base: str) -> DataFrame:
@@ -55,7 +63,11 @@ def hourly_last_price_filled(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_market_summary(spark: SparkSession, base: str) -> DataFrame:
-    return A.daily_market_summary(I.quotes(spark, base))
+    """Daily dashboard rows; each computed day replaces its partition of the summary table."""
+    ws = new_workspace(spark, "daily_market_summary")
+    summary = A.daily_market_summary(I.quotes(spark, base)).withColumn("summary_day", F.col("day"))
+    replace_partitions(summary, f"{ws}/summary", ("summary_day",))
+    return spark.read.parquet(f"{ws}/summary").drop("summary_day")
 
 
 def top_movers_daily(spark: SparkSession, base: str) -> DataFrame:
