@@ -180,23 +180,47 @@ def top_movers_daily(quotes: DataFrame, k: int = 5) -> DataFrame:
     return out
 
 
-def rolling_24h_volume(quotes: DataFrame, hours: int = 24) -> DataFrame:
+def rolling_24h_volume(quotes: DataFrame, hours: int = 24, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Quotes and volume of the coin over the trailing ``hours`` of observation time.
 
-    The window ``(t - hours, t]`` is a range frame over each bucket of
-    ``hours`` width, whose rows are also copied once into the next bucket
-    as context: a trailing frame never reaches further back than that.
+    Each quote adds itself at its time and is taken out again, by a marker
+    row, ``hours`` later; the running sum of these changes at time ``t`` is
+    the total over ``(t - hours, t]``. The running sum is a window within
+    short time buckets plus a running sum of earlier buckets' totals, so no
+    task holds more than a bucket of one coin whatever the window length.
+    Volumes are summed as decimals, which keeps the subtractions exact.
     """
     width = hours * MICROS_PER_HOUR
-    base = quotes.select("symbol", T, "volume_usd").withColumn("_us", F.unix_micros(T))
-    base = base.withColumn(BUCKET, F.floor(F.col("_us") / F.lit(width)).cast("bigint"))
-    both = base.withColumn(CONTEXT, F.lit(False)).unionByName(
-        base.withColumn(BUCKET, F.col(BUCKET) + 1).withColumn(CONTEXT, F.lit(True))
+    vol = F.col("volume_usd").cast("decimal(38,10)")
+    zero = F.lit(0).cast("decimal(38,10)")
+    base = quotes.select("symbol", T, "volume_usd").withColumn("_at", F.unix_micros(T))
+    own = base.select(
+        "symbol", T, "_at", F.lit(1).alias("_kind"), F.lit(1).cast("long").alias("_dn"),
+        F.coalesce(vol, zero).alias("_dv"), F.when(vol.isNotNull(), 1).otherwise(0).cast("long").alias("_dc"),
+    )
+    expiry = base.select(
+        "symbol", F.lit(None).cast("timestamp").alias(T), (F.col("_at") + F.lit(width)).alias("_at"), F.lit(0).alias("_kind"),
+        F.lit(-1).cast("long").alias("_dn"), (-F.coalesce(vol, zero)).alias("_dv"),
+        F.when(vol.isNotNull(), -1).otherwise(0).cast("long").alias("_dc"),
+    )
+    rows = own.unionByName(expiry).withColumn(BUCKET, F.floor(F.col("_at") / F.lit(bucket_micros)).cast("bigint"))
+    w = Window.partitionBy("symbol", BUCKET).orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.select(
+        "symbol", BUCKET, T, "_kind",
+        F.sum("_dn").over(w).alias("_n"), F.sum("_dv").over(w).alias("_v"), F.sum("_dc").over(w).alias("_c"),
+    ).where(F.col("_kind") == 1)
+    totals = rows.groupBy("symbol", BUCKET).agg(F.sum("_dn").alias("_tn"), F.sum("_dv").alias("_tv"), F.sum("_dc").alias("_tc"))
+    wb = Window.partitionBy("symbol").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.select(
+        "symbol", BUCKET, F.sum("_tn").over(wb).alias("_pn"), F.sum("_tv").over(wb).alias("_pv"), F.sum("_tc").over(wb).alias("_pc")
+    )
+    joined = local.join(earlier, ["symbol", BUCKET])
+    n = F.col("_n") + F.coalesce("_pn", F.lit(0))
+    v = F.col("_v") + F.coalesce("_pv", zero)
+    c = F.col("_c") + F.coalesce("_pc", F.lit(0))
+    return joined.select(
+        "symbol", T, n.cast("bigint").alias("quotes_24h"), F.when(c > 0, v.cast("double")).alias("volume_24h")
     )
-    w = Window.partitionBy("symbol", BUCKET).orderBy("_us").rangeBetween(-(width - 1), 0)
-    return own_rows(
-        both.withColumn("quotes_24h", F.count(F.lit(1)).over(w)).withColumn("volume_24h", F.sum("volume_usd").over(w))
-    ).select("symbol", T, "quotes_24h", "volume_24h")
 
 
 def max_drawdown(quotes: DataFrame) -> DataFrame:

@@ -37,10 +37,15 @@ class VaultStore:
             parts.append(own.select(*HUB_COLUMNS))
         return _union(spark, parts, HUB_SCHEMA)
 
-    def read_satellite(self, spark: SparkSession) -> DataFrame:
+    def read_satellite(self, spark: SparkSession, capture_dates: DataFrame | None = None) -> DataFrame:
+        """The stored satellite; with ``capture_dates`` the appended part is read
+        only for those dates (a semi join on the partition column, which Spark
+        turns into partition pruning)."""
         parts = [spark.read.parquet(p).select(*SAT_COLUMNS) for p in self.seed_satellite]
         own = read_if_exists(spark, self.satellite)
         if own is not None:
+            if capture_dates is not None:
+                own = own.join(F.broadcast(capture_dates), "capture_date", "left_semi")
             parts.append(own.select(*SAT_COLUMNS))
         return _union(spark, parts, SAT_SCHEMA)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricevault.functions.timeutil import utc_date, utc_hour, whole_seconds
+from pricevault.functions.timeutil import MICROS_PER_HOUR, bucket_index, utc_date, utc_hour, whole_seconds
 from pricevault.operators import reshape, vault
 from pricevault.operators.analytics import hourly_ohlc_bars
 from pricevault.operators.ticks import clean_ticks
@@ -30,6 +30,10 @@ from pricevault.sinks.files import (
 )
 from pricevault.sources.snapshots import with_path_parts
 
+def hour_index(ts: Column) -> Column:
+    return bucket_index(ts, MICROS_PER_HOUR)
+
+
 TICK_COLUMNS = ("tick_id", "symbol", "observed_at", "price_usd", "volume_usd", "source", "ingested_at")
 
 
@@ -117,20 +121,22 @@ def start_hourly_ohlc(
     """Hourly bars kept current from the feed, also for ticks days late.
 
     Each batch is merged into a quotes store keyed by coin and second (the
-    cleaning order decides between deliveries), then the bars of every day
-    the batch touched are recomputed from the store and their partitions
-    replaced.
+    cleaning order decides between deliveries) and partitioned by hour; the
+    bars of every hour the batch touched are then recomputed from the store
+    and their partitions replaced. A late tick costs a rewrite of its hour,
+    not of its day.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched = clean_ticks(batch).select(utc_date(F.col("observed_at")).alias("obs_date")).distinct()
+        hour = bucket_index(F.col("observed_at"), MICROS_PER_HOUR)
+        touched = clean_ticks(batch).select(hour.alias("obs_hour")).distinct()
         overwrite_parquet(touched, f"{staging}/{batch_id}/touched")
-        merge_quotes(batch, quotes_store, f"{staging}/{batch_id}")
-        days = spark.read.parquet(f"{staging}/{batch_id}/touched")
-        store = spark.read.parquet(quotes_store).join(F.broadcast(days), "obs_date", "left_semi")
-        fresh = hourly_ohlc_bars(store).withColumn("bar_date", utc_date(F.col("hour")))
-        replace_partitions(fresh, bars, ("bar_date",))
+        merge_quotes(batch, quotes_store, f"{staging}/{batch_id}", by_hour=True)
+        hours = spark.read.parquet(f"{staging}/{batch_id}/touched")
+        store = spark.read.parquet(quotes_store).join(F.broadcast(hours), "obs_hour", "left_semi")
+        fresh = hourly_ohlc_bars(store).withColumn("bar_hour", hour_index(F.col("hour")))
+        replace_partitions(fresh, bars, ("bar_hour",))
 
     return _start(ticks, handle, checkpoint, available_now, "hourly_ohlc")
 

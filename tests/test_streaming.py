@@ -88,7 +88,7 @@ def test_stream_hourly_ohlc(spark, ticks):
         lambda s, ws: SJ.start_hourly_ohlc(s, f"{ws}/quotes", f"{ws}/bars", f"{ws}/staging", f"{ws}/ck"),
         parts=5,
     )
-    got = spark.read.parquet(f"{ws}/bars").drop("bar_date").toPandas()
+    got = spark.read.parquet(f"{ws}/bars").drop("bar_hour").toPandas()
     expected = analytics.hourly_ohlc_bars(dedup_ticks(ticks)).toPandas()
     assert_same(got, expected, ["symbol", "hour"])
 
