@@ -110,18 +110,24 @@ def symbol_variants(ticks: DataFrame) -> DataFrame:
 
 
 def unknown_symbols(ticks: DataFrame, coins: DataFrame) -> DataFrame:
-    """Normalized feed ids that match no listed ``coin_id`` exactly."""
-    norm = (
+    """Normalized feed ids that match no listed ``coin_id`` exactly.
+
+    The feed is reduced to one row per id (map-side partial aggregation)
+    before it meets the coin list, so a busy id never lands whole in one
+    join task.
+    """
+    per_id = (
         ticks.where(F.col("symbol").isNotNull())
         .withColumn("symbol", normalize_symbol(F.col("symbol")))
         .where(F.col("symbol") != "")
+        .groupBy("symbol")
+        .agg(
+            F.countDistinct("tick_id").alias("ticks"),
+            F.min("observed_at").alias("first_seen"),
+            F.max("observed_at").alias("last_seen"),
+        )
     )
-    unknown = norm.join(coins.select(F.col("coin_id").alias("symbol")), "symbol", "left_anti")
-    return unknown.groupBy("symbol").agg(
-        F.countDistinct("tick_id").alias("ticks"),
-        F.min("observed_at").alias("first_seen"),
-        F.max("observed_at").alias("last_seen"),
-    )
+    return per_id.join(coins.select(F.col("coin_id").alias("symbol")), "symbol", "left_anti")
 
 
 def hash_coin_keys(ticks: DataFrame) -> DataFrame:

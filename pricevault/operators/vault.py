@@ -301,3 +301,17 @@ def hub_from_symbols(symbols: DataFrame, record_source: str = DEFAULT_SOURCE) ->
         .distinct()
         .select(business_key(F.col("symbol")).alias(KEY), "symbol", F.lit(record_source).alias("record_source"))
     )
+
+
+def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str], values: list[str]) -> DataFrame:
+    """One row per ``keys``: the row with the greatest ``order_by`` (in order), as a hash aggregation.
+
+    Nulls in ``order_by`` sort lowest. A maximum of a struct keeps the
+    choice deterministic (ties fall to the following columns) and lets the
+    map side pre-aggregate, which a window over a hot key would not.
+    """
+    best = F.max(F.struct(*[F.col(c) for c in order_by], *[F.col(v).alias(f"_v_{v}") for v in values])).alias("_b")
+    picked = [F.col(f"_b.{c}").alias(c) for c in order_by if c not in keys] + [
+        F.col(f"_b._v_{v}").alias(v) for v in values if v not in order_by
+    ]
+    return df.groupBy(*keys).agg(best).select(*keys, *picked)

@@ -38,3 +38,30 @@ def preferred_copies(files: DataFrame) -> DataFrame:
     local_keys = local.select("file_key")
     mirror_only = mirror.join(local_keys, "file_key", "left_anti")
     return local.unionByName(mirror_only)
+
+
+def read_snapshot_folder(spark, glob: str, store_root: str | None = None) -> DataFrame:
+    """Stored responses written one JSON document per file, as snapshot rows.
+
+    Returns ``path, landed_at, size_bytes, content``: ``path`` is relative to
+    ``store_root`` when given (so it starts with the store name), ``landed_at``
+    is the file's modification time and ``content`` its whole text. Zero-byte
+    files yield no row from Spark's file sources, so they are absent here.
+    """
+    raw = spark.read.text(glob, wholetext=True).select(
+        F.col("_metadata.file_path").alias("_full"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("value").alias("content"),
+    )
+    path = F.col("_full")
+    if store_root is not None:
+        root = store_root.rstrip("/") + "/"
+        path = F.regexp_replace(path, "^(file:)?" + _regex_escape(root.replace("file:", "")), "")
+    return raw.select(path.alias("path"), "landed_at", F.col("size_bytes").cast("bigint"), "content")
+
+
+def _regex_escape(text: str) -> str:
+    import re
+
+    return re.escape(text)
