@@ -19,7 +19,6 @@ from pricevault.operators import reshape, vault
 from pricevault.operators.analytics import hourly_ohlc_bars
 from pricevault.operators.ticks import clean_ticks
 from pricevault.operators.validate import earliest_landed_quotes, parse_entries
-from pricevault.plans.jobs import merge_quotes
 from pricevault.plans.store import VaultStore
 from pricevault.sinks.files import (
     VersionedDataset,
@@ -120,23 +119,46 @@ def start_hourly_ohlc(
 ) -> StreamingQuery:
     """Hourly bars kept current from the feed, also for ticks days late.
 
-    Each batch is merged into a quotes store keyed by coin and second (the
-    cleaning order decides between deliveries) and partitioned by hour; the
-    bars of every hour the batch touched are then recomputed from the store
-    and their partitions replaced. A late tick costs a rewrite of its hour,
-    not of its day.
+    Each micro-batch appends its cleaned ticks to its own folder of an
+    append-only store (partitioned by observation date, one file per date
+    and batch, rewritten as a whole if the batch is replayed; micro-batches
+    are bounded by the source's per-trigger limits). Only the coin-hours the batch touched are then
+    recomputed: their stored ticks are read back (pruned to the touched
+    dates), resolved to one quote per coin and second with the cleaning
+    order, and turned into bars that replace the old ones in the bars table,
+    whose day partitions hold one small row per coin and hour.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        hour = bucket_index(F.col("observed_at"), MICROS_PER_HOUR)
-        touched = clean_ticks(batch).select(hour.alias("obs_hour")).distinct()
-        overwrite_parquet(touched, f"{staging}/{batch_id}/touched")
-        merge_quotes(batch, quotes_store, f"{staging}/{batch_id}", by_hour=True)
-        hours = spark.read.parquet(f"{staging}/{batch_id}/touched")
-        store = spark.read.parquet(quotes_store).join(F.broadcast(hours), "obs_hour", "left_semi")
-        fresh = hourly_ohlc_bars(store).withColumn("bar_hour", hour_index(F.col("hour")))
-        replace_partitions(fresh, bars, ("bar_hour",))
+        cleaned = (
+            clean_ticks(batch)
+            .select("tick_id", "symbol", "observed_at", "price_usd", "volume_usd", "ingested_at")
+            .withColumn("obs_hour", hour_index(F.col("observed_at")))
+            .withColumn("obs_date", utc_date(F.col("observed_at")))
+        )
+        overwrite_parquet(cleaned.repartition("obs_date"), f"{quotes_store}/batch={batch_id}", partition_by=("obs_date",))
+        written = spark.read.parquet(f"{quotes_store}/batch={batch_id}")
+        overwrite_parquet(written.select("symbol", "obs_hour", "obs_date").distinct(), f"{staging}/{batch_id}/touched")
+        touched = spark.read.parquet(f"{staging}/{batch_id}/touched")
+        dates = touched.select("obs_date").distinct()
+        stored = (
+            spark.read.parquet(quotes_store)
+            .join(F.broadcast(dates), "obs_date", "left_semi")
+            .join(touched.select("symbol", "obs_hour"), ["symbol", "obs_hour"], "left_semi")
+        )
+        winners = stored.groupBy("symbol", "observed_at").agg(
+            F.max(F.struct("ingested_at", "price_usd", "tick_id", "volume_usd")).alias("_w")
+        ).select("symbol", "observed_at", F.col("_w.price_usd").alias("price_usd"), F.col("_w.volume_usd").alias("volume_usd"))
+        fresh = hourly_ohlc_bars(winners).withColumn("bar_date", utc_date(F.col("hour")))
+        old = read_if_exists(spark, bars)
+        if old is not None:
+            kept = old.join(F.broadcast(dates.select(F.col("obs_date").alias("bar_date"))), "bar_date", "left_semi").join(
+                fresh.select("symbol", "hour"), ["symbol", "hour"], "left_anti"
+            )
+            fresh = kept.unionByName(fresh)
+        overwrite_parquet(fresh, f"{staging}/{batch_id}/bars")
+        replace_partitions(spark.read.parquet(f"{staging}/{batch_id}/bars"), bars, ("bar_date",))
 
     return _start(ticks, handle, checkpoint, available_now, "hourly_ohlc")
 
