@@ -315,3 +315,64 @@ def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str], values:
         F.col(f"_b._v_{v}").alias(v) for v in values if v not in order_by
     ]
     return df.groupBy(*keys).agg(best).select(*keys, *picked)
+
+
+def gold_change_log(hub: DataFrame, sat: DataFrame) -> DataFrame:
+    """For every load run, the coins whose gold price that run changed.
+
+    Gold as of a load is the best row among rows loaded up to it, so it can
+    only change on loads that brought rows for the coin. Rows are reduced to
+    the best row per key and load, then per symbol and load, and a running
+    maximum over each coin's loads (one row per load run) gives the gold
+    price after every load. Output: ``load_date, symbol, previous_price,
+    price_usd, observed_at, change`` for loads where the price differs from
+    the previous gold (first appearances have a null previous price).
+    """
+    per_key_load = (
+        sat.where(F.col("price_usd").isNotNull())
+        .groupBy(KEY, "load_date")
+        .agg(_best_observation().alias("_b"))
+    )
+    per_symbol_load = (
+        per_key_load.join(hub_symbols(hub), KEY)
+        .groupBy("symbol", "load_date")
+        .agg(F.max("_b").alias("_b"))
+    )
+    w = Window.partitionBy("symbol").orderBy("load_date")
+    running = per_symbol_load.withColumn("_g", F.max("_b").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    with_prev = running.withColumn("_p", F.lag("_g").over(w))
+    changed = F.col("_p").isNull() | (F.col("_g.price_usd") != F.col("_p.price_usd"))
+    return with_prev.where(changed).select(
+        "load_date",
+        "symbol",
+        F.col("_p.price_usd").alias("previous_price"),
+        F.col("_g.price_usd").alias("price_usd"),
+        F.col("_g.observed_at").alias("observed_at"),
+        (F.col("_g.price_usd") - F.col("_p.price_usd")).alias("change"),
+    )
+
+
+def key_freshness(hub: DataFrame, sat: DataFrame, stale_hours: int = 48) -> DataFrame:
+    """Per hub key: its latest observation, the load that first stored it, and staleness.
+
+    ``lag_hours`` is the whole hours from the latest observation to the
+    vault's latest load run; ``is_stale`` is true when it exceeds
+    ``stale_hours`` or the key has no timed observation.
+    """
+    timed = sat.where(F.col("observed_at").isNotNull())
+    per_obs = timed.groupBy(KEY, "observed_at").agg(F.min("load_date").alias("first_loaded"))
+    latest = per_obs.groupBy(KEY).agg(F.max(F.struct("observed_at", "first_loaded")).alias("_l"))
+    last_load = sat.agg(F.max("load_date")).scalar()
+    keys = hub.groupBy(KEY).agg(F.min(F.lower("symbol")).alias("symbol"))
+    lag = F.floor((F.unix_micros(last_load) - F.unix_micros(F.col("_l.observed_at"))) / F.lit(3_600_000_000)).cast("bigint")
+    return (
+        keys.join(latest, KEY, "left")
+        .select(
+            KEY,
+            "symbol",
+            F.col("_l.observed_at").alias("last_observed_at"),
+            F.col("_l.first_loaded").alias("first_loaded_at"),
+            lag.alias("lag_hours"),
+        )
+        .withColumn("is_stale", F.col("lag_hours").isNull() | (F.col("lag_hours") > stale_hours))
+    )

@@ -74,3 +74,13 @@ def hub_from_ticks(spark: SparkSession, base: str) -> DataFrame:
 
 def ticker_collisions(spark: SparkSession, base: str) -> DataFrame:
     return Q.ticker_collisions(I.coins(spark, base))
+
+
+def gold_change_log(spark: SparkSession, base: str) -> DataFrame:
+    """Per load run, the coins whose published gold price changed."""
+    return V.gold_change_log(I.hub(spark, base), I.satellite(spark, base))
+
+
+def vault_key_freshness(spark: SparkSession, base: str) -> DataFrame:
+    """Per hub key, the latest observation, when it was first loaded, and whether history stopped."""
+    return V.key_freshness(I.hub(spark, base), I.satellite(spark, base), stale_hours=48)

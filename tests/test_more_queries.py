@@ -119,3 +119,12 @@ def test_hub_incremental_load_matches_rules(spark, data_root, folder):
         columns=["h_crypto_hash_key", "symbol", "record_source"],
     )
     assert_same(got, exp, ["h_crypto_hash_key"])
+
+
+def test_gold_change_log_ends_at_current_gold(spark, sf01):
+    from pricevault.plans import vault_runs as VR
+
+    log = VR.gold_change_log(spark, sf01).toPandas().sort_values("load_date")
+    last = log.groupby("symbol").price_usd.last().to_dict()
+    gold = {r.symbol: r.price_usd for r in VR.gold_latest_from_vault(spark, sf01).collect()}
+    assert last == gold
