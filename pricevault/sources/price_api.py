@@ -27,14 +27,16 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from pricevault.operators.validate import parse_entries
 
-DEFAULT_URL = "https://api.coingecko.com/api/v3/simple/price"
 RESPONSE_SCHEMA = "requested_at timestamp, ids array<string>, payload string"
 
 
 class HttpTransport:
-    """GET ``<url>?ids=a,b&vs_currencies=usd``; raises on an HTTP or network error."""
+    """GET ``<url>?ids=a,b&vs_currencies=usd``; raises on an HTTP or network error.
 
-    def __init__(self, url: str = DEFAULT_URL, timeout_s: float = 30.0):
+    ``url`` is the simple-price endpoint of the price API.
+    """
+
+    def __init__(self, url: str, timeout_s: float = 30.0):
         self.url = url
         self.timeout_s = timeout_s
 
@@ -65,7 +67,7 @@ def _requester(transport, batch_size: int, currencies: Sequence[str]):
 
 def fetch_prices(
     ids: DataFrame,
-    transport=None,
+    transport,
     batch_size: int = 250,
     currencies: Sequence[str] = ("usd",),
     id_col: str = "coin_id",
@@ -76,7 +78,6 @@ def fetch_prices(
     Returns ``requested_at, ids, payload``: one row per request. A failed
     request fails its task (and, after Spark's retries, the job).
     """
-    transport = transport or HttpTransport()
     distinct = ids.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull()).distinct()
     if partitions:
         distinct = distinct.repartition(partitions, "id")
@@ -102,7 +103,9 @@ class _PriceApiReader(DataSourceReader):
         self.ids = [i.strip() for i in options.get("ids", "").split(",") if i.strip()]
         self.batch_size = int(options.get("batch_size", "250"))
         self.currencies = [c.strip() for c in options.get("currencies", "usd").split(",") if c.strip()]
-        self.url = options.get("url", DEFAULT_URL)
+        if "url" not in options:
+            raise ValueError("option 'url' (the price API's simple-price endpoint) is required")
+        self.url = options["url"]
         self.timeout_s = float(options.get("timeout_s", "30"))
 
     def partitions(self):
@@ -114,7 +117,7 @@ class _PriceApiReader(DataSourceReader):
 
 
 class PriceApiDataSource(DataSource):
-    """``spark.read.format("price_api").option("ids", "bitcoin,ethereum").load()``."""
+    """``spark.read.format("price_api").option("url", endpoint).option("ids", "bitcoin,ethereum").load()``."""
 
     @classmethod
     def name(cls) -> str:
