@@ -30,4 +30,4 @@ def whole_seconds(later: Column, earlier: Column) -> Column:
 
 def utc_timestamp(text: str) -> Column:
     """A literal UTC timestamp from ``'YYYY-MM-DD HH:MM:SS'``."""
-    return F.to_utc_timestamp(F.lit(text).cast("timestamp_ntz"), "UTC").cast("timestamp")
+    return F.lit(f"{text}Z").cast("timestamp")

@@ -149,10 +149,9 @@ def point_in_time_daily(hub: DataFrame, sat: DataFrame, first_day: str, last_day
         .groupBy(KEY, "snapshot_at")
         .agg(_best_observation().alias("_b"))
     )
-    grid = F.sequence(
-        F.timestamp_micros(F.lit(first_us)),
-        F.timestamp_micros(F.lit(first_us + days * MICROS_PER_DAY)),
-        F.expr("INTERVAL 1 DAY"),
+    grid = F.transform(
+        F.sequence(F.lit(0), F.lit(days)),
+        lambda i: F.timestamp_micros(F.lit(first_us) + i.cast("long") * F.lit(MICROS_PER_DAY)),
     )
     keys = hub.select(KEY).distinct().select(KEY, F.explode(grid).alias("snapshot_at"))
     w = Window.partitionBy(KEY).orderBy("snapshot_at").rowsBetween(Window.unboundedPreceding, 0)

@@ -46,4 +46,4 @@ WITH f AS (
     WHERE NOT EXISTS (SELECT 1 FROM sat_prices s WHERE s.h_crypto_hash_key = sha256(replace(replace(upper(sq.symbol), 'ẞ', 'SS'), 'ß', 'SS')) AND s.observed_at = sq.observed_at)
 )
 SELECT h_crypto_hash_key, observed_at, price_usd, TIMESTAMPTZ '2024-04-05 13:00:00+00' AS load_date, 'API_COINGECKO' AS record_source
-FROM new_sat WHERE CAST(observed_at AS DATE) >= DATE '2024-02-01' AND CAST(observed_at AS DATE) < DATE '2024-02-08'
+FROM new_sat WHERE CAST(timezone('UTC', observed_at) AS DATE) >= DATE '2024-02-01' AND CAST(timezone('UTC', observed_at) AS DATE) < DATE '2024-02-08'

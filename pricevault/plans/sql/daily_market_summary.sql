@@ -20,7 +20,7 @@ WITH clean AS (
            CASE WHEN prev_price <> 0 THEN (price_usd - prev_price) / prev_price END AS ret
     FROM r
 ), d AS (
-    SELECT symbol, CAST(observed_at AS DATE) AS day,
+    SELECT symbol, CAST(timezone('UTC', observed_at) AS DATE) AS day,
            arg_min(price_usd, observed_at) AS open, max(price_usd) AS high, min(price_usd) AS low,
            arg_max(price_usd, observed_at) AS close, count(*) AS n, sum(volume_usd) AS volume,
            CASE WHEN sum(volume_usd) <> 0 THEN sum(price_usd * volume_usd) / sum(volume_usd) END AS vwap,

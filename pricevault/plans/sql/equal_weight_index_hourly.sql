@@ -12,7 +12,7 @@ WITH clean AS (
           FROM clean WHERE symbol <> '')
     WHERE rn = 1
 ), bars AS (
-    SELECT symbol, date_trunc('hour', observed_at) AS hour,
+    SELECT symbol, timezone('UTC', date_trunc('hour', timezone('UTC', observed_at))) AS hour,
            arg_max(price_usd, observed_at) AS close
     FROM q GROUP BY 1, 2
 ), hret AS (

@@ -12,10 +12,10 @@ WITH clean AS (
           FROM clean WHERE symbol <> '')
     WHERE rn = 1
 ), h AS (
-    SELECT DISTINCT symbol, date_trunc('hour', observed_at) AS hour FROM q
+    SELECT DISTINCT symbol, timezone('UTC', date_trunc('hour', timezone('UTC', observed_at))) AS hour FROM q
 ), n AS (
     SELECT symbol, hour, lead(hour) OVER (PARTITION BY symbol ORDER BY hour) AS nxt FROM h
 )
 SELECT symbol, hour + INTERVAL 1 HOUR AS gap_start, nxt - INTERVAL 1 HOUR AS gap_end,
-       CAST(epoch(nxt - hour) / 3600 AS BIGINT) - 1 AS hours
-FROM n WHERE nxt IS NOT NULL AND nxt - hour > INTERVAL 1 HOUR
+       CAST((epoch_us(nxt) - epoch_us(hour)) // 3600000000 AS BIGINT) - 1 AS hours
+FROM n WHERE nxt IS NOT NULL AND epoch_us(nxt) - epoch_us(hour) > 3600000000

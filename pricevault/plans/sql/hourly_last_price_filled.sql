@@ -12,7 +12,7 @@ WITH clean AS (
           FROM clean WHERE symbol <> '')
     WHERE rn = 1
 ), bars AS (
-    SELECT symbol, date_trunc('hour', observed_at) AS hour, arg_max(price_usd, observed_at) AS close
+    SELECT symbol, timezone('UTC', date_trunc('hour', timezone('UTC', observed_at))) AS hour, arg_max(price_usd, observed_at) AS close
     FROM q WHERE observed_at < TIMESTAMPTZ '2024-04-01 00:00:00+00' GROUP BY 1, 2
 ), grid AS (
     SELECT symbol, unnest(generate_series(min(hour), TIMESTAMPTZ '2024-03-31 23:00:00+00', INTERVAL 1 HOUR)) AS hour

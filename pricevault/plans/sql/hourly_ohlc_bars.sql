@@ -12,7 +12,7 @@ WITH clean AS (
           FROM clean WHERE symbol <> '')
     WHERE rn = 1
 )
-SELECT symbol, date_trunc('hour', observed_at) AS hour,
+SELECT symbol, timezone('UTC', date_trunc('hour', timezone('UTC', observed_at))) AS hour,
        arg_min(price_usd, observed_at) AS open, max(price_usd) AS high, min(price_usd) AS low,
        arg_max(price_usd, observed_at) AS close, count(*) AS n, sum(volume_usd) AS volume
 FROM q GROUP BY 1, 2

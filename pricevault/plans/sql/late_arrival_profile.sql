@@ -1,7 +1,7 @@
 WITH t AS (
     SELECT DISTINCT tick_id, observed_at, ingested_at FROM price_ticks WHERE observed_at IS NOT NULL
 ), l AS (
-    SELECT CAST(observed_at AS DATE) AS day, epoch_us(ingested_at) - epoch_us(observed_at) AS us FROM t
+    SELECT CAST(timezone('UTC', observed_at) AS DATE) AS day, epoch_us(ingested_at) - epoch_us(observed_at) AS us FROM t
 )
 SELECT day,
        CASE WHEN us < 60000000 THEN 'lt_1m' WHEN us < 3600000000 THEN '1m_1h'

@@ -1,7 +1,7 @@
 WITH k AS (
     SELECT DISTINCT h_crypto_hash_key FROM hub_coins
 ), t AS (
-    SELECT unnest(generate_series(TIMESTAMPTZ '2024-01-02 00:00:00+00', TIMESTAMPTZ '2024-04-01 00:00:00+00', INTERVAL 1 DAY)) AS snapshot_at
+    SELECT unnest(generate_series(TIMESTAMPTZ '2024-01-02 00:00:00+00', TIMESTAMPTZ '2024-04-01 00:00:00+00', INTERVAL 24 HOUR)) AS snapshot_at
 ), c AS (
     SELECT k.h_crypto_hash_key, t.snapshot_at, s.observed_at, s.price_usd,
            row_number() OVER (PARTITION BY k.h_crypto_hash_key, t.snapshot_at

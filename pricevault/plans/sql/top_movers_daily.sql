@@ -12,7 +12,7 @@ WITH clean AS (
           FROM clean WHERE symbol <> '')
     WHERE rn = 1
 ), d AS (
-    SELECT symbol, CAST(observed_at AS DATE) AS day, arg_max(price_usd, observed_at) AS close FROM q GROUP BY 1, 2
+    SELECT symbol, CAST(timezone('UTC', observed_at) AS DATE) AS day, arg_max(price_usd, observed_at) AS close FROM q GROUP BY 1, 2
 ), dr AS (
     SELECT symbol, day,
            CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS daily_return

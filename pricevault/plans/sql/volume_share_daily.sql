@@ -12,7 +12,7 @@ WITH clean AS (
           FROM clean WHERE symbol <> '')
     WHERE rn = 1
 ), d AS (
-    SELECT symbol, CAST(observed_at AS DATE) AS day, sum(volume_usd) AS volume FROM q GROUP BY 1, 2
+    SELECT symbol, CAST(timezone('UTC', observed_at) AS DATE) AS day, sum(volume_usd) AS volume FROM q GROUP BY 1, 2
 )
 SELECT symbol, day, volume,
        CASE WHEN sum(volume) OVER (PARTITION BY day) <> 0 THEN volume / sum(volume) OVER (PARTITION BY day) END AS share

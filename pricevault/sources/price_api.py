@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from pricevault.operators.validate import parse_entries
+from pricevault.workers import ship_package
 
 RESPONSE_SCHEMA = "requested_at timestamp, ids array<string>, payload string"
 
@@ -78,6 +79,7 @@ def fetch_prices(
     Returns ``requested_at, ids, payload``: one row per request. A failed
     request fails its task (and, after Spark's retries, the job).
     """
+    ship_package(ids.sparkSession)
     distinct = ids.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull()).distinct()
     if partitions:
         distinct = distinct.repartition(partitions, "id")
