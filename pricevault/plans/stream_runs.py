@@ -30,12 +30,14 @@ def _finish(query) -> None:
 
 
 def stream_dedup_ticks(spark: SparkSession, base: str) -> DataFrame:
+    """Each delivered tick once, from the feed read as a stream."""
     ws = new_workspace(spark, "stream_dedup_ticks")
     _finish(SJ.start_dedup_ticks(_stream(spark, base, "price_ticks"), f"{ws}/ticks", f"{ws}/checkpoint"))
     return spark.read.parquet(f"{ws}/ticks").select(*SJ.TICK_COLUMNS)
 
 
 def stream_late_tick_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Ticks arriving more than an hour late, or without a time, routed to quarantine."""
     ws = new_workspace(spark, "stream_late_tick_quarantine")
     _finish(SJ.start_late_tick_quarantine(_stream(spark, base, "price_ticks"), f"{ws}/ticks", f"{ws}/quarantine", f"{ws}/checkpoint"))
     quarantined = read_if_exists(spark, f"{ws}/quarantine")
@@ -46,12 +48,14 @@ def stream_late_tick_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_latest_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Running latest price per coin from the feed read as a stream."""
     ws = new_workspace(spark, "stream_latest_prices")
     _finish(SJ.start_latest_prices(_stream(spark, base, "price_ticks"), f"{ws}/latest", f"{ws}/checkpoint"))
     return VersionedDataset(spark, f"{ws}/latest").read().select("symbol", "price_usd", "observed_at")
 
 
 def stream_hourly_ohlc(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly bars maintained from the feed read as a stream, including late ticks."""
     ws = new_workspace(spark, "stream_hourly_ohlc")
     _finish(
         SJ.start_hourly_ohlc(
@@ -62,6 +66,7 @@ def stream_hourly_ohlc(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_validate_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Arriving snapshot files validated one by one into quote and reject sinks."""
     ws = new_workspace(spark, "stream_validate_snapshots")
     _finish(
         SJ.start_validate_snapshots(_stream(spark, base, "snapshot_files"), f"{ws}/quotes", f"{ws}/rejects", f"{ws}/checkpoint")
@@ -76,6 +81,7 @@ def stream_validate_snapshots(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_ticker_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Ticker export kept current from arriving snapshot files."""
     ws = new_workspace(spark, "stream_ticker_prices")
     _finish(
         SJ.start_ticker_prices(
@@ -86,6 +92,7 @@ def stream_ticker_prices(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_vault_satellite(spark: SparkSession, base: str) -> DataFrame:
+    """Hub and satellite loaded from arriving snapshot files, each observation once."""
     ws = new_workspace(spark, "stream_vault_satellite")
     store = vault_store(base, ws)
     _finish(

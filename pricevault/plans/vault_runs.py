@@ -25,14 +25,17 @@ def gold_latest_from_vault(spark: SparkSession, base: str) -> DataFrame:
 
 
 def prices_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Gold latest prices as the vault knew them at a past load time."""
     return V.gold_latest(I.hub(spark, base), I.satellite(spark, base), as_of=utc_timestamp(AS_OF))
 
 
 def join_hub_satellite(spark: SparkSession, base: str) -> DataFrame:
+    """Every satellite row attached to its hub row(s) by business key."""
     return V.join_hub_satellite(I.hub(spark, base), I.satellite(spark, base))
 
 
 def vault_integrity_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Five consistency checks of the stored hub and satellite, zero when clean."""
     return V.integrity_audit(spark, I.hub(spark, base), I.satellite(spark, base))
 
 
@@ -45,34 +48,42 @@ def satellite_compaction(spark: SparkSession, base: str) -> DataFrame:
 
 
 def satellite_change_only(spark: SparkSession, base: str) -> DataFrame:
+    """Satellite observations where a key's price changed (hash-diff change detection)."""
     return V.satellite_change_only(I.satellite(spark, base))
 
 
 def satellite_end_dating(spark: SparkSession, base: str) -> DataFrame:
+    """Validity interval of each price version, ended by the key's next change."""
     return V.satellite_end_dating(I.satellite(spark, base))
 
 
 def point_in_time_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per hub key and UTC midnight, the observation in effect then."""
     return V.point_in_time_daily(I.hub(spark, base), I.satellite(spark, base), PIT_FIRST_DAY, PIT_LAST_DAY)
 
 
 def hub_repair(spark: SparkSession, base: str) -> DataFrame:
+    """A clean hub: one row per recomputed key with a lower-case id."""
     return V.repair_hub(I.hub(spark, base))
 
 
 def hub_coin_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Listed coins missing from the hub and hub ids matching no listed coin."""
     return V.hub_coin_coverage(I.coins(spark, base), I.hub(spark, base))
 
 
 def satellite_load_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Per load run: rows, rows without time, new observations and repeated history."""
     return V.load_growth(I.satellite(spark, base))
 
 
 def hub_from_ticks(spark: SparkSession, base: str) -> DataFrame:
+    """Hub rows for every cleaned id of the tick feed."""
     return V.hub_from_symbols(clean_ticks(I.ticks(spark, base)))
 
 
 def ticker_collisions(spark: SparkSession, base: str) -> DataFrame:
+    """Tickers claimed by two or more listed coins."""
     return Q.ticker_collisions(I.coins(spark, base))
 
 
