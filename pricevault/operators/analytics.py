@@ -309,9 +309,7 @@ def hourly_last_price_filled(quotes: DataFrame, end_hour: Column) -> DataFrame:
     """Regular hourly grid per coin up to ``end_hour``, last price carried forward."""
     bars = hourly_ohlc_bars(quotes.where(utc_hour(F.col(T)) <= end_hour)).select("symbol", "hour", "close")
     first = bars.groupBy("symbol").agg(F.min("hour").alias("_first"))
-    start_h = F.floor(F.unix_micros("_first") / F.lit(MICROS_PER_HOUR)).cast("long")
-    end_h = F.floor(F.unix_micros(end_hour) / F.lit(MICROS_PER_HOUR)).cast("long")
-    hours = F.transform(F.sequence(start_h, end_h), lambda h: F.timestamp_micros(h * F.lit(MICROS_PER_HOUR)))
+    hours = F.sequence("_first", end_hour, F.expr("INTERVAL 1 HOUR"))
     grid = first.where(F.col("_first") <= end_hour).select("symbol", F.explode(hours).alias("hour"))
     w = Window.partitionBy("symbol").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     return (
