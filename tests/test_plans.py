@@ -36,7 +36,9 @@ def test_backfill_reads_only_its_partitions(spark, odd):
     ws = new_workspace(spark, "plan_backfill")
     jobs.land_bronze(I.preferred(spark, odd), f"{ws}/bronze", f"{ws}/mirror", f"{ws}/st")
     plan = _plan(jobs.read_bronze(spark, f"{ws}/bronze", "2024-02-01", "2024-02-08"))
-    assert "PartitionFilters: [isnotnull(capture_date" in plan and "2024-02-08" in plan
+    scan = [line for line in plan.splitlines() if "FileScan json" in line][0]
+    filters = scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "capture_date" in filters and ">=" in filters and "<" in filters, plan
 
 
 def test_as_of_filter_reaches_the_scan(spark, odd):
