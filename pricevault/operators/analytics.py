@@ -433,3 +433,21 @@ __all__ = [
     "whole_seconds",
     "MICROS_PER_DAY",
 ]
+
+
+def coin_listing_lag(coins: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per listed coin: listing date, first quote, days between, and quotes before listing.
+
+    The feed is reduced to each id's first quote time (partial aggregation)
+    before it meets the coin list. ``lag_days`` is the UTC date of the first
+    quote minus ``listed_on``; ``quoted_before_listing`` is true when it is
+    negative, null when either date is unknown.
+    """
+    first = quotes.groupBy("symbol").agg(F.min(T).alias("first_quote_at"))
+    lag = F.datediff(utc_date(F.col("first_quote_at")), F.col("listed_on"))
+    return (
+        coins.select("coin_id", "listed_on")
+        .join(first.withColumnRenamed("symbol", "coin_id"), "coin_id", "left")
+        .select("coin_id", "listed_on", "first_quote_at", lag.cast("bigint").alias("lag_days"))
+        .withColumn("quoted_before_listing", F.col("lag_days") < 0)
+    )

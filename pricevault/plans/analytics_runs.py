@@ -161,3 +161,8 @@ def hash_coin_keys(spark: SparkSession, base: str) -> DataFrame:
 def late_arrival_profile(spark: SparkSession, base: str) -> DataFrame:
     """Ticks per observation day and lateness band, with the largest lateness."""
     return TK.late_arrival_profile(I.ticks(spark, base))
+
+
+def coin_listing_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per listed coin: listing date, first feed quote, days between, and quotes before listing."""
+    return A.coin_listing_lag(I.coins(spark, base), I.quotes(spark, base))
