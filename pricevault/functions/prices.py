@@ -32,6 +32,22 @@ def parse_object(text: Column) -> Column:
     return F.from_json(text, _TEXT_MAP, STRICT_JSON)
 
 
+# White space JSON allows around a document.
+_JSON_BLANKS = " \t\n\r"
+
+
+def parse_document(text: Column) -> Column:
+    """Parse a whole stored response that must be exactly one JSON object.
+
+    Like :func:`parse_object`, but text after the object (which the JSON
+    reader would ignore) makes the document unreadable: once JSON white
+    space is trimmed, it has to begin with ``{`` and end with ``}``.
+    """
+    body = F.btrim(text, F.lit(_JSON_BLANKS))
+    shaped = F.startswith(body, F.lit("{")) & F.endswith(body, F.lit("}"))
+    return F.when(shaped, parse_object(text))
+
+
 def as_number(text: Column) -> Column:
     """A JSON number, or a string holding one, as a double; null otherwise."""
     return text.try_cast("double")

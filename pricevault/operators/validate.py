@@ -19,7 +19,7 @@ file's row with array functions, so validation needs no shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricevault.functions.prices import as_number, is_valid_price, parse_object
+from pricevault.functions.prices import as_number, is_valid_price, parse_document, parse_object
 
 MALFORMED = "malformed_json"
 EMPTY = "empty_payload"
@@ -106,7 +106,7 @@ def entries_expr(content: Column) -> Column:
             .otherwise(kept)
         )
 
-    return F.when(content == "", F.array().cast(_entries_type())).otherwise(let(parse_object(content), from_doc))
+    return F.when(content == "", F.array().cast(_entries_type())).otherwise(let(parse_document(content), from_doc))
 
 
 def with_entry_array(files: DataFrame, content: str = "content", name: str = "_entries") -> DataFrame:
@@ -129,7 +129,7 @@ def parse_entries(files: DataFrame, content: str = "content") -> DataFrame:
 
 def is_readable(content: Column) -> Column:
     """True when non-empty content is one JSON object."""
-    return (content != "") & parse_object(content).isNotNull()
+    return (content != "") & parse_document(content).isNotNull()
 
 
 def _entries_type() -> str:

@@ -31,6 +31,8 @@ HAND_WRITTEN = [
     ("12", '[{"bitcoin":{"usd":1}}]'),
     ("13", "{'bitcoin': {'usd': 1}}"),
     ("14", '{"bitcoin":{"usd":NaN}}'),
+    ("15", '{"bitcoin":{"usd":1}} trailing text'),
+    ("16", '  \n{"bitcoin":{"usd":2}}\n  '),
 ]
 
 
@@ -84,7 +86,8 @@ def test_hand_written_reasons(hand_files):
     assert eleven.loc["aurion", "price_usd"] == 5.0
     assert eleven.loc["x", "reason"] == "missing_price"
     assert eleven.loc["z", "reason"] == "bad_price"
-    for hh in ("12", "13", "14"):
+    assert list(by_file["16"].price_usd) == [2.0]
+    for hh in ("12", "13", "14", "15"):
         assert list(by_file[hh].reason) == ["malformed_json"]
 
 
