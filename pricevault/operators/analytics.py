@@ -12,7 +12,7 @@ of the period, not by the volume of data.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricevault.functions.timeutil import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date, utc_hour, whole_seconds
+from pricevault.functions.timeutil import MICROS_PER_HOUR, utc_date, utc_hour
 from pricevault.operators.sequence import (
     BUCKET,
     CONTEXT,
@@ -430,8 +430,6 @@ __all__ = [
     "hourly_coverage_gaps",
     "stale_price_runs",
     "feed_freshness",
-    "whole_seconds",
-    "MICROS_PER_DAY",
 ]
 
 

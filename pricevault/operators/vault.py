@@ -7,7 +7,7 @@ Two clocks matter: ``observed_at`` decides which price is latest, while
 ``load_date`` decides what the vault knew at a given time.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

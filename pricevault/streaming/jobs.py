@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricevault.functions.timeutil import MICROS_PER_HOUR, bucket_index, utc_date, utc_hour, whole_seconds
+from pricevault.functions.timeutil import MICROS_PER_HOUR, bucket_index, utc_date, whole_seconds
 from pricevault.operators import reshape, vault
 from pricevault.operators.analytics import hourly_ohlc_bars
 from pricevault.operators.ticks import clean_ticks
@@ -253,5 +253,4 @@ __all__ = [
     "start_validate_snapshots",
     "start_ticker_prices",
     "start_vault_satellite",
-    "utc_hour",
 ]
