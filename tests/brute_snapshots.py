@@ -1,5 +1,6 @@
 """Plain-Python statement of the snapshot validation rules, for checking the Spark code."""
 
+import datetime as dt
 import json
 import math
 import re
@@ -89,8 +90,11 @@ def observed_at(path: str):
     found = STAMP.findall(name)
     if not found:
         return None
+    g = found[-1]
     try:
-        return pd.Timestamp(pd.to_datetime(found[-1], format="%Y%m%d_%H%M%S"))
+        return pd.Timestamp(
+            dt.datetime(int(g[0:4]), int(g[4:6]), int(g[6:8]), int(g[9:11]), int(g[11:13]), int(g[13:15]))
+        )
     except ValueError:
         return None
 
