@@ -12,6 +12,9 @@ Modules:
     operators   DataFrame -> DataFrame transformations
     plans       end-to-end jobs and runnable queries over a folder of tables
     streaming   Structured Streaming forms of the jobs
+    session     recommended session settings
+    workers     shipping the package to Python workers
+    run         command-line runner for one query
 """
 
 __version__ = "0.1.0"
