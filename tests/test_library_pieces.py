@@ -72,3 +72,18 @@ def test_table_sinks_and_versioned_replace(spark):
     table.replace(df)
     table.replace(df.union(df))
     assert table.read().count() == 2
+
+
+def test_failed_replace_keeps_the_current_version(spark):
+    ws = new_workspace(spark, "test_versions_fail")
+    table = VersionedDataset(spark, f"{ws}/t")
+    good = spark.createDataFrame([("BTC", 1.0)], "symbol string, price double")
+    table.replace(good)
+    broken = good.withColumn("price", F.raise_error(F.lit("write failed on purpose")).cast("double"))
+    try:
+        table.replace(broken)
+    except Exception:
+        pass
+    else:
+        raise AssertionError("the broken replacement should have failed")
+    assert [tuple(r) for r in table.read().collect()] == [("BTC", 1.0)]
