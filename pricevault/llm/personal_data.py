@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricevault.llm.packed import passed_on, text_bytes, words
 from pricevault.workers import ship_package
@@ -275,7 +276,7 @@ def find_personal_data(docs: DataFrame, labelled: str = LABELLED) -> DataFrame:
                 base[i], both[i] = _joined(strict), _joined(sorted(strict + more))
             yield passed_on(batch, names, base_spans=pa.array(base, pa.string()), spans=pa.array(both, pa.string()))
 
-    schema = rows.schema.add("base_spans", "string").add("spans", "string")
+    schema = T.StructType([*rows.schema.fields, T.StructField("base_spans", T.StringType()), T.StructField("spans", T.StringType())])
     return rows.mapInArrow(find, schema)
 
 
