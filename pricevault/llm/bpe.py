@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricevault.llm.packed import binary_array, passed_on, span_hashes, spread, string_array, text_bytes
+from pricevault.llm.packed import binary_array, passed_on, small_batches, span_hashes, spread, string_array, text_bytes
 from pricevault.workers import ship_package
 
 BLANK = r"\t-\r \x85\xa0  -     　"
@@ -295,7 +295,7 @@ def encode_and_decode(docs: DataFrame, definition: str, text: str = "text") -> D
 
     def encode(batches):
         automaton = compiled(sent.value)
-        for batch in batches:
+        for batch in small_batches(batches, names.index(text), 16 << 20):
             ids, counts = automaton.encode(batch.column(names.index(text)))
             data, bounds = automaton.decode(ids, counts)
             ends = np.concatenate([[0], np.cumsum(counts)])

@@ -103,6 +103,18 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - heads, sizes)
 
 
+def small_batches(batches, column: int, most: int = 8 << 20):
+    """The same rows in batches of about ``most`` bytes of text, so that a task's memory doesn't follow text lengths."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        ends, at = np.cumsum(sizes, dtype=np.int64), 0
+        while at < batch.num_rows:
+            done = int(ends[at - 1]) if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, done + most, side="right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def passed_on(batch: pa.RecordBatch, names: list[str], **made: pa.Array) -> pa.RecordBatch:
     """The named input columns followed by the made ones."""
     return pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *made.values()], names=[*names, *made])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricevault.llm.packed import passed_on, text_bytes, words
+from pricevault.llm.packed import passed_on, small_batches, text_bytes, words
 from pricevault.workers import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
@@ -257,7 +257,7 @@ def find_personal_data(docs: DataFrame, labelled: str = LABELLED) -> DataFrame:
     tagger = docs.sparkSession.sparkContext.broadcast(trained_tagger(labelled))
 
     def find(batches):
-        for batch in batches:
+        for batch in small_batches(batches, names.index("text")):
             column = batch.column(names.index("text"))
             data, bounds = text_bytes(column)
             signs = np.concatenate([[0], np.cumsum(((data >= 0x30) & (data <= 0x39)) | (data == 0x40))])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricevault.llm.packed import _BYTE_WEIGHTS, binary_array, scrambled, spread, text_bytes
+from pricevault.llm.packed import _BYTE_WEIGHTS, binary_array, scrambled, small_batches, spread, text_bytes
 from pricevault.llm.stored import stored
 from pricevault.workers import ship_package
 
@@ -235,7 +235,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     lists = whole.unionByName(parts).distinct().groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("repeats"))
 
     def remove(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             data, bounds = text_bytes(batch.column(1))
             change = np.zeros(len(data) + 1, np.int32)
             repeats = batch.column(2)
