@@ -45,5 +45,6 @@ def capture_time(path: Column) -> Column:
         part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2), part(14, 2).cast("decimal(16,6)"),
         F.lit("UTC"),
     )
-    return F.when(stamp != "", ts)
+    # Second 60 would roll over to the next minute.
+    return F.when((stamp != "") & (part(14, 2) < 60), ts)
 

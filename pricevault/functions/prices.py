@@ -20,6 +20,9 @@ STRICT_JSON = {
     "allowComments": "false",
 }
 
+# Digits with an optional fraction and exponent; no type suffix, hexadecimal or word.
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 _TEXT_MAP = "map<string,string>"
 
 
@@ -40,17 +43,19 @@ def parse_document(text: Column) -> Column:
     """Parse a whole stored response that must be exactly one JSON object.
 
     Like :func:`parse_object`, but text after the object (which the JSON
-    reader would ignore) makes the document unreadable: once JSON white
-    space is trimmed, it has to begin with ``{`` and end with ``}``.
+    reader would ignore) makes the document unreadable, also when it is
+    another object: the text is read as the only element of an array.
     """
     body = F.btrim(text, F.lit(_JSON_BLANKS))
     shaped = F.startswith(body, F.lit("{")) & F.endswith(body, F.lit("}"))
-    return F.when(shaped, parse_object(text))
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{_TEXT_MAP}>", STRICT_JSON)
+    only = F.get(F.filter(F.array(listed), lambda found: F.size(found) == 1), 0)
+    return F.when(shaped, F.get(only, 0))
 
 
 def as_number(text: Column) -> Column:
     """A JSON number, or a string holding one, as a double; null otherwise."""
-    return text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def is_valid_price(price: Column) -> Column:

@@ -176,3 +176,21 @@ def test_wide_and_normalized(spark, data_root):
     readable = readable[readable.content.map(lambda c: isinstance(B._parse(c), dict))]
     rows = norm.where(F.col(reshape.CORRUPT).isNull()).count()
     assert rows == len(readable)
+
+
+def test_only_one_object_of_plain_numbers_is_a_response(spark):
+    """Responses made up for the test: two objects in one file, and prices that only look like numbers."""
+    from pyspark.sql import functions as F
+
+    from pricevault.functions.capture import capture_time
+    from pricevault.functions.prices import as_number, parse_document
+
+    texts = ['{"a":{"usd":1}}', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1} x', "[1]", "", " {} \n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_document(F.col("t")).isNotNull()).collect()
+    assert [r[0] for r in rows] == [True, False, False, False, False, False, True]
+    numbers = {"12.5": 12.5, "1.2e-05": 1.2e-05, "12.5f": None, "7d": None, "0x1p3": None, "n/a": None, "NaN": None}
+    rows = spark.createDataFrame([(t,) for t in numbers], "t string").select(as_number(F.col("t"))).collect()
+    assert [r[0] for r in rows] == list(numbers.values())
+    names = [("b/s/crypto_data_20240101_000060.json",), ("b/s/crypto_data_20240101_000059.json",)]
+    rows = spark.createDataFrame(names, "p string").select(capture_time(F.col("p")).isNull()).collect()
+    assert [r[0] for r in rows] == [True, False]
