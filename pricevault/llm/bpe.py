@@ -295,7 +295,7 @@ def encode_and_decode(docs: DataFrame, definition: str, text: str = "text") -> D
 
     def encode(batches):
         automaton = compiled(sent.value)
-        for batch in small_batches(batches, names.index(text), 16 << 20):
+        for batch in small_batches(batches, names.index(text)):
             ids, counts = automaton.encode(batch.column(names.index(text)))
             data, bounds = automaton.decode(ids, counts)
             ends = np.concatenate([[0], np.cumsum(counts)])

@@ -88,7 +88,7 @@ def set_sketches(docs: DataFrame) -> DataFrame:
 
     def sketch(batches):
         steps = np.uint64(0x9E3779B97F4A7C15) * np.arange(1, BANDS + 1, dtype=np.uint64)
-        for batch in small_batches(batches, 1, 4 << 20):
+        for batch in small_batches(batches, 1, 2 << 20):
             sets = gram_sets(batch.column(1))
             ids, bands, sketches = np.zeros(len(sets), np.uint64), [], []
             for k, grams in enumerate(sets):
@@ -235,7 +235,7 @@ def _full_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text").join(members, "doc_id").select("text", *names)
 
     def fill(batches):
-        for batch in small_batches(batches, 0, 4 << 20):
+        for batch in small_batches(batches, 0, 2 << 20):
             grams = pa.array([s.tobytes() for s in gram_sets(batch.column(0))], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], grams], names=[*names, "grams"])
 

@@ -103,7 +103,7 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - heads, sizes)
 
 
-def small_batches(batches, column: int, most: int = 8 << 20):
+def small_batches(batches, column: int, most: int = 4 << 20):
     """The same rows in batches of about ``most`` bytes of text, so that a task's memory doesn't follow text lengths."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
