@@ -95,7 +95,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, kinds, strict=True)], names=SHARDS.replace(",", "").split()[::2])
 
-        for batch in small_batches(batches, 1, 8 << 20):
+        for batch in small_batches(batches, 1, 24 << 20):
             keys = np.array(batch.column(0).to_pylist(), object)
             made, counts = encode_words(sent.value, batch.column(1))
             made = np.insert(made, np.cumsum(counts), end_id)
