@@ -15,12 +15,11 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     )
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
     tied = both.join(least, "a")
-    if larger:
-        tied = tied.filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    else:
-        tied = tied.select(F.explode(F.array(F.struct("b", "m"), F.struct(F.col("a").alias("b"), "m"))).alias("e")).select(
-            F.col("e.b").alias("a"), F.col("e.m").alias("b")
-        )
+    if larger:  # no more rows than before; the next step removes repeated ones
+        return tied.filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b")
+    tied = tied.select(F.explode(F.array(F.struct("b", "m"), F.struct(F.col("a").alias("b"), "m"))).alias("e")).select(
+        F.col("e.b").alias("a"), F.col("e.m").alias("b")
+    )
     return tied.filter("a <> b").distinct()
 
 

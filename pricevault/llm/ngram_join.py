@@ -3,9 +3,9 @@
 Sketches of the sets put those that can be similar enough into clusters, with
 a stated and negligible chance to part two that are linked. In a cluster the
 sets are ordered alike, with the most shared n-grams first, and stored in a
-prefix tree. Each one is run through it: sets with a common beginning are
-compared once for that part, and branches are left as soon as the n-grams that
-remain can't reach the similarity, or when all sets below are linked already.
+prefix tree. All sets run through it together: those with a common beginning
+are compared once for that part, and a set leaves a branch as soon as the
+n-grams that remain can't reach the similarity, or when it is linked already.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricevault.llm.components import components
-from pricevault.llm.packed import LOWER, scrambled, small_batches, span_hashes, text_bytes, words
+from pricevault.llm.packed import LOWER, scrambled, small_batches, span_hashes, spread, text_bytes, words
 from pricevault.llm.stored import stored
 from pricevault.workers import ship_package
 
@@ -137,81 +137,88 @@ def _alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 class PrefixTree:
-    """Sets as paths of a compressed prefix tree; the leaves under a node are neighbours in ``order``."""
+    """Sets as paths of a compressed prefix tree; the leaves under a node are neighbours."""
 
     def __init__(self, sets: list[np.ndarray]):
         grams, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         rank = np.empty(len(grams), np.int64)
         rank[np.argsort(-counts, kind="stable")] = np.arange(len(grams))  # shared n-grams first: long common paths
-        self.n_grams = len(grams)
-        cuts = np.cumsum([len(s) for s in sets])[:-1]
-        self.paths = [np.sort(p) for p in np.split(rank[places], cuts)]
-        keys = [p.astype(">u4").tobytes() for p in self.paths]
+        paths = [np.sort(p) for p in np.split(rank[places], np.cumsum([len(s) for s in sets])[:-1])]
+        keys = [p.astype(">u4").tobytes() for p in paths]
+        #: The set of each leaf.
         self.order = sorted(range(len(sets)), key=keys.__getitem__)
-        self.sizes = np.array([len(self.paths[i]) for i in self.order])
-        #: (first leaf, leaf after the last, depth, n-grams from the parent down to here, child nodes)
-        self.root = self._node(0, len(sets), 0)
-
-    def _node(self, first: int, last: int, depth: int):
-        low, high = self.paths[self.order[first]], self.paths[self.order[last - 1]]
-        shared = min(len(low), len(high))
-        differ = np.flatnonzero(low[depth:shared] != high[depth:shared])
-        to = depth + int(differ[0]) if len(differ) else shared
-        children = []
-        if last - first > 1:
-            at = first
-            while at < last:
-                path = self.paths[self.order[at]]
-                if len(path) == to:  # this set ends here
-                    children.append((at, at + 1, to, path[to:], []))
-                    at += 1
-                    continue
-                end = at + 1
-                while end < last and self.paths[self.order[end]][to] == path[to]:
-                    end += 1
-                children.append((at, end, to))
-                at = end
-        return (first, last, to, low[depth:to], children)
-
-    def expand(self, node):
-        """The child nodes; they are built when a search first gets there."""
-        children = node[4]
-        for k, child in enumerate(children):
-            if len(child) == 3:
-                children[k] = self._node(*child)
-        return children
+        self.paths = [paths[i] for i in self.order]
+        self.sizes = np.array([len(p) for p in self.paths])
+        #: How much of its path each leaf shares with the leaf before.
+        self.shared = np.zeros(len(sets), np.int64)
+        for k in range(1, len(sets)):
+            size = min(self.sizes[k - 1], self.sizes[k])
+            differ = self.paths[k - 1][:size] != self.paths[k][:size]
+            self.shared[k] = differ.argmax() if differ.any() else size
+        self.n_grams = len(grams)
+        flat, leaves = np.concatenate(self.paths), np.repeat(np.arange(len(sets)), self.sizes)
+        self._entries = leaves * self.n_grams + flat  # ascends
+        self._first_entry = np.cumsum(self.sizes) - self.sizes
+        self._holders = leaves[np.argsort(flat, kind="stable")]
+        self._n_holders = np.bincount(flat, minlength=self.n_grams)
+        self._first_holder = np.cumsum(self._n_holders) - self._n_holders
+
+    def depth(self, first: int, last: int) -> int:
+        """How many n-grams the leaves from ``first`` to before ``last`` begin with in common."""
+        return int(self.shared[first + 1 : last].min()) if last - first > 1 else int(self.sizes[first])
+
+    def children(self, first: int, last: int, depth: int) -> list[tuple[int, int]]:
+        cuts = first + 1 + np.flatnonzero(self.shared[first + 1 : last] == depth)
+        return list(zip([first, *cuts.tolist()], [*cuts.tolist(), last], strict=True))
+
+    def overlaps(self, part: np.ndarray) -> np.ndarray:
+        """How many n-grams of ``part`` each leaf has."""
+        holders = self._holders[spread(self._first_holder[part], self._n_holders[part])]
+        return np.bincount(holders, minlength=len(self.order))
+
+    def left_after(self, leaves: np.ndarray, gram: int) -> np.ndarray:
+        """How many n-grams of each leaf come after ``gram``."""
+        passed = np.searchsorted(self._entries, leaves * self.n_grams + gram, side="right")
+        return self._first_entry[leaves] + self.sizes[leaves] - passed
 
 
 def links_in_cluster(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Pairs of similar sets, enough of them to tie together all that are linked."""
+    """Pairs of similar sets, just enough of them to tie together all that are linked.
+
+    The tree is walked once. Each node takes along the sets that can still be
+    similar to one below it, with the n-grams they have in common so far.
+    """
     tree = PrefixTree(sets)
     group = np.arange(len(sets))  # by leaf
     links = []
-    inside = np.zeros(tree.n_grams + 1, np.int64)
-    for leaf, own in enumerate(tree.order):
-        path = tree.paths[own]
-        inside[:] = 0
-        inside[path] = 1
-        passed = np.cumsum(inside)
-        stack = [(tree.root, 0)]
-        while stack:
-            node, common = stack.pop()
-            first, last, depth, part = node[:4]
-            last = min(last, leaf)  # later sets look back at this one
-            if first >= last or (group[first:last] == group[leaf]).all():
-                continue
-            common += int(inside[part].sum())
-            sizes = tree.sizes[first:last]
-            rest = len(path) - int(passed[part[-1]]) if len(part) else len(path) - common if depth == 0 else len(path)
-            most = np.minimum(common + np.minimum(sizes - depth, rest), np.minimum(sizes, len(path)))
-            if not (100 * most >= PERCENT * (sizes + len(path) - most)).any():
-                continue
-            children = tree.expand(node)
-            if children:
-                stack += [(child, common) for child in children]
-            elif 100 * common >= PERCENT * (int(sizes[0]) + len(path) - common):
-                links.append((own, tree.order[first]))
-                group[group == group[first]] = group[leaf]
+    stack = [(0, len(sets), 0, np.arange(len(sets)), np.zeros(len(sets), np.int64))]
+    while stack:
+        first, last, above, others, common = stack.pop()
+        below = group[first:last]
+        on = others > first  # each pair is met at its earlier leaf
+        if (below == below[0]).all():
+            on &= group[others] != below[0]
+        others, common = others[on], common[on]
+        if not len(others):
+            continue
+        depth = tree.depth(first, last)
+        part = tree.paths[first][above:depth]
+        if len(part):
+            common = common + tree.overlaps(part)[others]
+        own = tree.sizes[others]
+        if last - first == 1:
+            found = others[100 * common >= PERCENT * (depth + own - common)]
+            groups, one_each = np.unique(group[found], return_index=True)
+            links += [(tree.order[k], tree.order[first]) for k in found[one_each].tolist()]
+            group[np.isin(group, groups)] = group[first]
+            continue
+        # The best case is a set below whose remaining n-grams are just those that remain here.
+        rest = tree.left_after(others, int(tree.paths[first][depth - 1])) if depth else own
+        sizes = tree.sizes[first:last]
+        best = np.clip(depth + rest, sizes.min(), sizes.max())
+        most = common + np.minimum(best - depth, rest)
+        on = 100 * most >= PERCENT * (best + own - most)
+        stack += [(a, b, depth, others[on], common[on]) for a, b in tree.children(first, last, depth)] if on.any() else []
     return links
 
 
