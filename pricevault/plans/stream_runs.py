@@ -17,10 +17,14 @@ from pricevault.sources.tables import table_path
 from pricevault.streaming import jobs as SJ
 from pricevault.streaming.sources import file_stream, table_schema
 
+#: A micro-batch takes up to this many files.
+MAX_FILES = 256
+
 
 def _stream(spark: SparkSession, base: str, name: str) -> DataFrame:
     path = table_path(base, name)
-    return file_stream(spark, base.rstrip("/"), table_schema(spark, path), name_glob=f"{name}.parquet")
+    # As a pattern the path may be a single file or a folder of part files.
+    return file_stream(spark, f"{path}*", table_schema(spark, path), max_files_per_trigger=MAX_FILES)
 
 
 def _finish(query) -> None:

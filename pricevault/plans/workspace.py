@@ -24,10 +24,12 @@ def ensure_checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; sets a local one only when none is set.
 
     A cluster names its shared folder in ``spark.checkpoint.dir``; the local
-    fallback is meant for single-machine sessions such as tests.
+    fallback is for single-machine sessions such as tests, others raise an error.
     """
     root = checkpoint_root(spark)
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="pricevault-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir().rstrip("/")

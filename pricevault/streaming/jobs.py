@@ -120,7 +120,7 @@ def start_hourly_ohlc(
     """Hourly bars kept current from the feed, also for ticks days late.
 
     Each micro-batch appends its cleaned ticks to its own folder of an
-    append-only store (partitioned by observation date, one file per date
+    append-only store (partitioned by observation date, few files per date
     and batch, rewritten as a whole if the batch is replayed; micro-batches
     are bounded by the source's per-trigger limits). Only the coin-hours the batch touched are then
     recomputed: their stored ticks are read back (pruned to the touched
@@ -137,8 +137,10 @@ def start_hourly_ohlc(
             .withColumn("obs_hour", hour_index(F.col("observed_at")))
             .withColumn("obs_date", utc_date(F.col("observed_at")))
         )
-        overwrite_parquet(cleaned.repartition("obs_date"), f"{quotes_store}/batch={batch_id}", partition_by=("obs_date",))
-        written = spark.read.parquet(f"{quotes_store}/batch={batch_id}")
+        overwrite_parquet(cleaned.hint("rebalance", "obs_date"), f"{quotes_store}/batch={batch_id}", partition_by=("obs_date",))
+        written = spark.read.schema(cleaned.schema).parquet(f"{quotes_store}/batch={batch_id}")
+        if written.isEmpty():  # no usable tick, so no bar changes
+            return
         overwrite_parquet(written.select("symbol", "obs_hour", "obs_date").distinct(), f"{staging}/{batch_id}/touched")
         touched = spark.read.parquet(f"{staging}/{batch_id}/touched")
         dates = touched.select("obs_date").distinct()
