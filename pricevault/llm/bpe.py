@@ -83,7 +83,7 @@ class TokenAutomaton:
 
     def _add_spellings(self, tokens: dict[bytes, int], size: int) -> None:
         """A transition table over bytes that finds the longest token at a place, and each token's next shorter one."""
-        nodes: dict[tuple[int, int], int] = {}
+        nodes: dict[int, int] = {}
         accepts = [-1]
         self.shorter = np.full(size, -1, np.int64)
         for spelling, token in sorted(tokens.items()):
@@ -91,25 +91,32 @@ class TokenAutomaton:
             for letter in spelling:
                 if accepts[node] >= 0:
                     last = accepts[node]
-                key = (node, letter)
+                key = node * 256 + letter
                 if key not in nodes:
                     nodes[key] = len(accepts)
                     accepts.append(-1)
                 node = nodes[key]
             accepts[node] = token
             self.shorter[token] = last
-        self.moves = np.full((len(accepts), 256), -1, np.int32)
-        for (node, letter), to in nodes.items():
-            self.moves[node, letter] = to
+        # Nearly all nodes have one move or none, so the moves are a sorted list; a full table takes over 100 MB.
+        moves, to = np.fromiter(nodes, np.int64, len(nodes)), np.fromiter(nodes.values(), np.int64, len(nodes))
+        order = np.argsort(moves)
+        self.moves, self.moves_to = moves[order], to[order]
         self.accepts = np.array(accepts, np.int64)
 
+    def _moved(self, node: np.ndarray, letter: np.ndarray) -> np.ndarray:
+        """The node that each letter leads to, or -1."""
+        move = node * 256 + letter
+        place = np.minimum(np.searchsorted(self.moves, move), len(self.moves) - 1)
+        return np.where(self.moves[place] == move, self.moves_to[place], -1)
+
     def _longest(self, data: np.ndarray, at: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The longest token at each place that ends by ``ends``."""
         found, node = np.full(len(at), -1, np.int64), np.zeros(len(at), np.int64)
         live, step = np.arange(len(at)), 0
         while len(live):
             live = live[at[live] + step < ends[live]]
-            to = self.moves[node[live], data[at[live] + step]]
+            to = self._moved(node[live], data[at[live] + step])
             live = live[to >= 0]
             node[live] = to[to >= 0]
             token = self.accepts[node[live]]
@@ -295,7 +302,7 @@ def encode_and_decode(docs: DataFrame, definition: str, text: str = "text") -> D
 
     def encode(batches):
         automaton = compiled(sent.value)
-        for batch in small_batches(batches, names.index(text)):
+        for batch in small_batches(batches, names.index(text), 2 << 20):
             ids, counts = automaton.encode(batch.column(names.index(text)))
             data, bounds = automaton.decode(ids, counts)
             ends = np.concatenate([[0], np.cumsum(counts)])
