@@ -92,7 +92,7 @@ def stream_ticker_prices(spark: SparkSession, base: str) -> DataFrame:
             _stream(spark, base, "snapshot_files"), I.coins(spark, base), f"{ws}/warehouse/prices", f"{ws}/checkpoint"
         )
     )
-    return spark.read.parquet(f"{ws}/warehouse/prices").select("symbol", "observed_at", "price", "processed_at")
+    return SJ.read_ticker_prices(spark, f"{ws}/warehouse/prices")
 
 
 def stream_vault_satellite(spark: SparkSession, base: str) -> DataFrame:

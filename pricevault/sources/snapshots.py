@@ -32,7 +32,11 @@ def preferred_copies(files: DataFrame) -> DataFrame:
     against the bronze keys with an anti join, which reads the key column of
     bronze alone. Paths under other stores are ignored.
     """
-    parts = with_path_parts(files)
+    return prefer_local(with_path_parts(files))
+
+
+def prefer_local(parts: DataFrame) -> DataFrame:
+    """Like :func:`preferred_copies`, for rows that have ``store`` and ``file_key`` already."""
     local = parts.where(F.col("store") == LOCAL_STORE)
     mirror = parts.where(F.col("store") == MIRROR_STORE)
     local_keys = local.select("file_key")

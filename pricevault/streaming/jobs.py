@@ -10,7 +10,7 @@ processed once across restarts.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +18,7 @@ from pricevault.functions.timeutil import MICROS_PER_HOUR, bucket_index, utc_dat
 from pricevault.operators import reshape, vault
 from pricevault.operators.analytics import hourly_ohlc_bars
 from pricevault.operators.ticks import clean_ticks
-from pricevault.operators.validate import earliest_landed_quotes, parse_entries
+from pricevault.operators.validate import earliest_landed_quotes, parse_entries, with_entry_array
 from pricevault.plans.store import VaultStore
 from pricevault.sinks.files import (
     VersionedDataset,
@@ -27,7 +27,7 @@ from pricevault.sinks.files import (
     read_if_exists,
     replace_partitions,
 )
-from pricevault.sources.snapshots import with_path_parts
+from pricevault.sources.snapshots import prefer_local, with_path_parts
 
 def hour_index(ts: Column) -> Column:
     return bucket_index(ts, MICROS_PER_HOUR)
@@ -188,39 +188,45 @@ def start_validate_snapshots(
 def start_ticker_prices(
     files: DataFrame, coins: DataFrame, target: str, checkpoint: str, processed_at: Column | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    """Ticker prices of arriving snapshot files, upserted into the warehouse table.
+    """Ticker prices of arriving snapshot files, kept current in the warehouse table.
 
-    A row is replaced only by a better price for its ``(symbol, observed_at)``
-    (a non-null price over null, then a higher one); the table is
-    partitioned by observation date and only touched partitions are
-    rewritten.
+    The parsed entries of every file are kept in ``<target>_files``, by
+    observation date. After each micro-batch the dates that it touched are
+    made anew from all their files, so a bronze copy replaces what its mirror
+    copy gave, in whatever order they land. Read the table with
+    :func:`read_ticker_prices`.
     """
     mapping = coins.where(F.col("ticker_feed") & F.col("ticker").isNotNull()).select("coin_id", "ticker")
     stamp = processed_at if processed_at is not None else F.current_timestamp()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = (
-            reshape.ticker_rows(with_path_parts(batch), mapping)
-            .withColumn("processed_at", stamp)
-            .withColumn("obs_date", utc_date(F.col("observed_at")))
-            .withColumn("_stored", F.lit(0))
+        parsed = with_entry_array(with_path_parts(batch)).select(
+            "store", "file_key", "observed_at", "_entries", utc_date(F.col("observed_at")).alias("obs_date")
         )
-        stored = read_if_exists(spark, target)
-        if stored is not None:
-            dates = rows.select("obs_date").distinct()
-            old = stored.join(F.broadcast(dates), stored["obs_date"].eqNullSafe(dates["obs_date"]), "left_semi")
-            rows = old.withColumn("_stored", F.lit(1)).unionByName(rows)
-        best = F.max(F.struct(F.col("price").isNotNull().alias("_has"), "price", "_stored", "processed_at")).alias("_b")
-        merged = rows.groupBy("symbol", "observed_at", "obs_date").agg(best).select(
-            "symbol", "observed_at", F.col("_b.price").alias("price"), F.col("_b.processed_at").alias("processed_at"), "obs_date"
+        own = f"{target}_files/batch={batch_id}"
+        overwrite_parquet(parsed.hint("rebalance", "obs_date"), own, partition_by=("obs_date",))
+        dates = spark.read.schema(parsed.schema).parquet(own).select("obs_date").distinct()
+        stored = spark.read.schema(parsed.schema).parquet(f"{target}_files")
+        files = stored.join(F.broadcast(dates), stored["obs_date"].eqNullSafe(dates["obs_date"]), "left_semi")
+        rows = reshape.ticker_rows_of_entries(prefer_local(files), mapping).select(
+            "symbol", "observed_at", "price", stamp.alias("processed_at"), utc_date(F.col("observed_at")).alias("obs_date")
         )
-        overwrite_parquet(merged, f"{target}_staging/{batch_id}")
-        replace_partitions(spark.read.parquet(f"{target}_staging/{batch_id}"), target, ("obs_date",))
+        # A row without a ticker stands for each date, so that a date whose files all became unreadable is replaced too.
+        rows = rows.unionByName(dates, allowMissingColumns=True)
+        overwrite_parquet(rows, f"{target}_staging/{batch_id}")
+        fresh = spark.read.parquet(f"{target}_staging/{batch_id}")
+        replace_partitions(fresh.hint("rebalance", "obs_date"), target, ("obs_date",))
 
     return _start(files, handle, checkpoint, available_now, "ticker_prices")
 
 
+def read_ticker_prices(spark: SparkSession, target: str) -> DataFrame:
+    """The warehouse table that :func:`start_ticker_prices` keeps."""
+    schema = "symbol string, observed_at timestamp, price double, processed_at timestamp, obs_date date"
+    return spark.read.schema(schema).parquet(target).where("symbol IS NOT NULL").drop("obs_date")
+
+
 def start_vault_satellite(
     files: DataFrame, store: VaultStore, staging: str, checkpoint: str,
     record_source: str = vault.DEFAULT_SOURCE, available_now: bool = True,
@@ -254,5 +260,6 @@ __all__ = [
     "start_hourly_ohlc",
     "start_validate_snapshots",
     "start_ticker_prices",
+    "read_ticker_prices",
     "start_vault_satellite",
 ]

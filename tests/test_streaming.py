@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pricevault.operators import analytics, ticks as T
+from pricevault.operators import analytics, reshape, ticks as T
 from pricevault.operators.ticks import dedup_ticks
 from pricevault.plans import jobs
 from pricevault.plans.job_runs import vault_store
@@ -115,7 +115,7 @@ def test_stream_ticker_prices_equals_batch(spark, data_root, files):
     ws = _run_in_two_stops(
         spark, files, "landed_at", lambda s, ws: SJ.start_ticker_prices(s, coins, f"{ws}/wh", f"{ws}/ck")
     )
-    got = spark.read.parquet(f"{ws}/wh").select("symbol", "observed_at", "price").toPandas()
+    got = SJ.read_ticker_prices(spark, f"{ws}/wh").select("symbol", "observed_at", "price").toPandas()
     bws = new_workspace(spark, "test_ticker_batch")
     expected = jobs.ticker_prices(
         preferred_copies(files), coins, f"{bws}/s", f"{bws}/wh", F.current_timestamp()
@@ -123,6 +123,29 @@ def test_stream_ticker_prices_equals_batch(spark, data_root, files):
     assert_same(got, expected, ["symbol", "observed_at"])
 
 
+@pytest.mark.parametrize("first", ["bronze", "raw_data"])
+def test_ticker_stream_follows_bronze_copies_in_either_order(spark, first):
+    """Responses made up for the test: the two stores hold different copies of the same files."""
+    names = {h: f"shard_00000/crypto_prices_2024010{h}_000000.json" for h in (1, 2)}
+    copies = [
+        ("bronze", names[1], "null"),
+        ("raw_data", names[1], '{"bitcoin": {"usd": 5}}'),
+        ("bronze", names[2], '{"bitcoin": {"usd": 1}}'),
+        ("raw_data", names[2], '{"bitcoin": {"usd": 9}, "ethereum": {"usd": 2}}'),
+    ]
+    rows = [(f"{store}/{key}", 0 if store == first else 1, len(text), text) for store, key, text in copies]
+    files = spark.createDataFrame(rows, "path string, landed int, size_bytes long, content string")
+    files = files.withColumn("landed_at", F.timestamp_seconds("landed")).drop("landed")
+    coins = spark.createDataFrame(
+        [("bitcoin", "BTC", True), ("Ethereum", "ETH", True)], "coin_id string, ticker string, ticker_feed boolean"
+    )
+    ws = _run_in_two_stops(spark, files, "landed_at", lambda s, ws: SJ.start_ticker_prices(s, coins, f"{ws}/wh", f"{ws}/ck"))
+    got = {(r.symbol, r.observed_at, r.price) for r in SJ.read_ticker_prices(spark, f"{ws}/wh").collect()}
+    batch = reshape.ticker_rows(preferred_copies(files), coins.select("coin_id", "ticker"))
+    assert got == {(r.symbol, r.observed_at, r.price) for r in batch.collect()}
+    assert {(symbol, price) for symbol, _, price in got} == {("BTC", 1.0), ("ETH", None)}
+
+
 def test_stream_vault_satellite_pairs_equal_batch(spark, data_root, files):
     base = f"{data_root}/odd"
     holder = {}
