@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricevault.llm.components import components
@@ -249,6 +249,84 @@ def _full_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
     return rows.mapInArrow(fill, "set_id long, cluster long, parts long, grams binary")
 
 
+def _rare_grams(large: DataFrame) -> DataFrame:
+    """(cluster, gram, set_id, n) for the rarest n-grams of each set that other sets of its cluster have too.
+
+    All sets of a cluster order their n-grams alike, the rarest first. Two
+    similar sets then share one among the first of both, as more than the
+    rest of either must be common.
+    """
+
+    def each(batches):
+        for batch in small_batches(batches, 2, 2 << 20):
+            sets = [np.frombuffer(g, np.int64) for g in batch.column(2).to_pylist()]
+            sizes = np.array([len(s) for s in sets], np.int64)
+            owners = [np.repeat(batch.column(k).to_numpy(), sizes) for k in (0, 1)]
+            columns = [*owners, np.repeat(sizes, sizes), np.concatenate([*sets, np.zeros(0, np.int64)])]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["set_id", "cluster", "n", "gram"])
+
+    rows = large.select("set_id", "cluster", "grams").mapInArrow(each, "set_id long, cluster long, n long, gram long")
+    held = rows.groupBy("cluster", "gram").agg(F.count("*").alias("held")).filter("held > 1")
+    own = Window.partitionBy("set_id")
+    alone = F.col("n") - F.count("*").over(own)  # n-grams of no other set come before all these
+    ranked = rows.join(held, ["cluster", "gram"]).withColumn("rank", alone + F.row_number().over(own.orderBy("held", "gram")))
+    return ranked.filter(F.col("rank") <= F.floor(F.col("n") * (100 - PERCENT) / 100) + 1).select("cluster", "gram", "set_id", "n")
+
+
+def _similar_pairs(pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that are similar."""
+    rows = pairs.join(full.select(F.col("set_id").alias("a"), F.col("grams").alias("_a")), "a").join(
+        full.select(F.col("set_id").alias("b"), F.col("grams").alias("_b")), "b"
+    )
+
+    def compare(batches):
+        for batch in small_batches(batches, 2, 8 << 20):
+            found = []
+            for left, right in zip(batch.column(2), batch.column(3), strict=True):
+                left, right = (np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right))
+                both = len(np.intersect1d(left, right, assume_unique=True))
+                found.append(100 * both >= PERCENT * (len(left) + len(right) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
+
+    return rows.select("a", "b", "_a", "_b").mapInArrow(compare, "a long, b long")
+
+
+def _links_across_parts(full: DataFrame, links: DataFrame) -> DataFrame:
+    """Links (a, b) that ``links`` inside the parts of large clusters lack.
+
+    Only sets that share a rare n-gram meet. Each is first compared with the
+    smallest set that has the n-gram, which ties most groups together. Where
+    others are still apart they are joined, a large group in pairs of blocks,
+    so that each task holds about ``TASK_GRAMS`` at most.
+    """
+    large = stored(full.dropDuplicates(["set_id"]), "large-clusters")
+    rare = stored(_rare_grams(large), "rare-grams")
+    key = ["cluster", "gram"]
+
+    def labelled(known: DataFrame) -> DataFrame:
+        found = components(known).withColumnRenamed("node", "set_id")
+        return rare.join(found, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+
+    rows = labelled(links)
+    apart = F.min("label") != F.max("label")
+    hubs = stored(rows.groupBy(*key).agg(F.min(F.struct("set_id", "label")).alias("hub"), apart.alias("apart")).filter("apart").drop("apart"), "gram-hubs")
+    pairs = rows.join(hubs, key).filter("label <> hub.label").select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")).distinct()
+    to_hubs = stored(_similar_pairs(pairs, large), "set-links")
+
+    rest = stored(labelled(links.unionByName(to_hubs)).join(hubs, key).filter("set_id <> hub.set_id").drop("hub"), "gram-groups")
+    members = [F.count("*").alias("members"), F.bit_xor(F.xxhash64("set_id")).alias("same")]
+    groups = rest.groupBy(*key).agg(*members, F.sum("n").alias("size"), apart.alias("apart")).filter("apart")
+    # N-grams of one passage have the same sets; one of them is enough.
+    groups = groups.groupBy("cluster", "members", "same").agg(F.min("gram").alias("gram"), F.min("size").alias("size"))
+    blocks = F.ceil(3 * F.col("size") / TASK_GRAMS)
+    placed = rest.join(groups.select(*key, blocks.alias("blocks")), key).withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: (k != F.col("block")) | (F.col("blocks") == 1))
+    placed = placed.select("cluster", "gram", "set_id", "block", F.explode(others).alias("other"))
+    part = F.xxhash64("gram", F.least("block", "other"), F.greatest("block", "other"))
+    met = placed.select("set_id", part.alias("part")).join(large, "set_id")
+    return to_hubs.unionByName(stored(_join_clusters(met), "set-links"))
+
+
 def similar_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) between set ids that tie together all sets linked by similarity."""
     bands = sets.filter("n_grams > 0").select("set_id", F.explode("bands").alias("band"))
@@ -267,14 +345,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     links = stored(_join_clusters(placed), "set-links")
     if full.filter("parts > 1").isEmpty():
         return links
-    # In a cluster of several parts, sets not linked to the hub may be similar to sets of other parts.
-    found = components(links).withColumnRenamed("node", "set_id")
-    large = full.filter("parts > 1").join(found, "set_id", "left")
-    hubs = large.filter(hub).select("cluster", F.coalesce("label", "set_id").alias("_hub"))
-    apart = large.join(F.broadcast(hubs), "cluster").filter(F.coalesce("label", "set_id") != F.col("_hub"))
-    guests = apart.select(*full.columns, F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    hosts = full.filter("parts > 1").withColumn("part", part)
-    return links.unionByName(stored(_join_clusters(hosts.unionByName(guests)), "set-links"))
+    return links.unionByName(_links_across_parts(full.filter("parts > 1"), links))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

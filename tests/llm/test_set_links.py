@@ -1,7 +1,9 @@
-"""Links inside a cluster of sets against a comparison of all pairs."""
+"""Links between sets against a comparison of all pairs."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from pricevault.llm import ngram_join
 from pricevault.llm.ngram_join import links_in_cluster
 
 
@@ -35,3 +37,26 @@ def test_links_tie_together_all_similar_sets():
         links = {(max(pair), min(pair)) for pair in links_in_cluster(sets)}
         assert links <= similar
         assert joined(len(sets), links) == joined(len(sets), similar)
+
+
+def test_tasks_stay_small_in_a_cluster_of_half_boilerplate(spark, monkeypatch):
+    """The texts are made up: all share their first half, and in some families each copy is only like the last and next."""
+    most, join = [], ngram_join._join_clusters
+
+    def watched(rows):
+        sizes = rows.groupBy("cluster", "part").agg(F.sum(F.octet_length("grams") / 8).alias("n"))
+        most.append(sizes.agg(F.max("n")).first()[0] or 0)
+        return join(rows)
+
+    monkeypatch.setattr(ngram_join, "TASK_GRAMS", 2000)
+    monkeypatch.setattr(ngram_join, "_join_clusters", watched)
+    shared, texts, expected = [f"same{k}" for k in range(70)], [], []
+    for i in range(60):
+        own = [f"own{i}x{k}" for k in range(40)]
+        for copy in range(1 + 5 * (i % 3 == 0)):
+            expected.append(len(texts) - copy)
+            texts.append(" ".join([*shared, *own[: 40 - 5 * copy], *[f"new{i}x{k}" for k in range(40 - 5 * copy, 40)]]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in ngram_join.near_duplicate_groups(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == expected
+    assert len(most) == 2 and max(most) <= 2 * 2000
