@@ -95,8 +95,11 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without exact duplicates, with all their columns.
 
-    Which row of a group stays is as in :func:`exact_groups`.
+    Which row of a group stays is as in :func:`exact_groups`; of rows that
+    agree in doc_id too, such as those delivered twice, one stays.
     """
     whole = docs.select(F.struct("*").alias("doc"), "doc_id", "text")
     keyed = with_group_key(whole).withColumn("n_points", F.char_length(F.coalesce("text", F.lit(""))))
-    return resolve_groups(keyed, "n_points").filter("kept").select("doc.*")
+    best = resolve_groups(keyed, "n_points").filter("kept").select("doc", "dup_key")
+    alone = F.col("dup_key").startswith("alone")  # most documents; these need no shuffle
+    return best.filter(alone).unionByName(best.filter(~alone).dropDuplicates(["dup_key"])).select("doc.*")

@@ -101,6 +101,11 @@ def test_exact_groups(docs, texts):
     assert sorted(r["doc_id"] for r in left.collect()) == sorted(min(rows)[1] for rows in groups.values())
 
 
+def test_rows_delivered_twice_are_dropped(docs):
+    left = exact_dedup.drop_exact_duplicates(docs.unionByName(docs).unionByName(docs.limit(5)))
+    assert sorted(r["doc_id"] for r in left.collect()) == sorted(r["doc_id"] for r in exact_dedup.drop_exact_duplicates(docs).collect())
+
+
 def test_near_duplicates(docs, texts):
     words = [[w.lower() for w in WORD.findall(t or "")] for t in texts]
     sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} if len(w) > 4 else {tuple(w)} - {()} for w in words]
