@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pricevault.llm import bpe, exact_dedup, mixing, ngram_join, personal_data, quality_rules, quoted_replies
 from pricevault.llm import substring_dedup, text_model, token_files
 from pricevault.llm.wavelet import WaveletMatrix
@@ -174,6 +175,18 @@ def test_mix_respects_budgets(docs):
     assert everything.agg(F.sum("n_tokens")).first()[0] == total
 
 
+def test_corpus_mix_reaches_its_weights_without_dropping_documents(spark):
+    """The texts are made up: English has 9 tenths of the tokens, its target is 5 in 7."""
+    rows = [(i, "some words " * 10, "en" if i % 10 else "de", "web") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert sorted(r["doc_id"] for r in mixed) == list(range(200))
+    copies = Counter()
+    for r in mixed:
+        copies[r["lang"]] += r["copies"]
+    assert abs(copies["en"] / copies.total() - 5 / 7) < 0.01
+
+
 def test_replies_are_linked_by_their_quotes(spark):
     """The messages are made up."""
     rows = [(1, 0, "Shall we meet?"), (1, 1, "> Shall we  meet?\nYes, at noon."), (1, 2, ">> Shall we meet?\n> Yes, at noon.\nFine."), (1, 3, None), (2, 0, "> unknown\nHello")]
