@@ -187,6 +187,14 @@ def test_corpus_mix_reaches_its_weights_without_dropping_documents(spark):
     assert abs(copies["en"] / copies.total() - 5 / 7) < 0.01
 
 
+def test_a_quote_belongs_to_the_latest_turn_that_said_all_of_it(spark):
+    """The messages are made up."""
+    said = ["ok", "Shall we?\nok", "ok", "> ok\nGood.", "> Shall we?\n> ok\nYes.", "> Shall we?\n> [...]\nNo."]
+    rows = [(1, i, t) for i, t in enumerate(said)] + [(1, 700, "> ok\nLate."), (1, 701, "> Late.\nVery.")]
+    got = quoted_replies.link_replies(spark.createDataFrame(rows, "conv_id long, turn long, text string"))
+    assert {r["turn"]: r["reply_to"] for r in got.collect()} == {3: 2, 4: 1, 5: 1, 700: 2, 701: 700}
+
+
 def test_replies_are_linked_by_their_quotes(spark):
     """The messages are made up."""
     rows = [(1, 0, "Shall we meet?"), (1, 1, "> Shall we  meet?\nYes, at noon."), (1, 2, ">> Shall we meet?\n> Yes, at noon.\nFine."), (1, 3, None), (2, 0, "> unknown\nHello")]
