@@ -2,8 +2,8 @@
 
 The patterns find e-mail addresses, IP addresses, card numbers and
 international phone numbers of a strict form. A linear-chain conditional
-random field over the shapes of words adds looser forms, such as phone
-numbers without a country code. It is trained on a small labelled table and
+random field over the shapes of words, and of the numbers that they stand in,
+adds looser forms, such as phone numbers without a country code. It is trained on a small labelled table and
 decoded by Viterbi over all candidate words of a batch at once. Words without
 a digit or an ``@`` are never personal data here, so the chain falls apart
 into short runs of the others, which is exact and keeps the work small.
@@ -12,6 +12,7 @@ into short runs of the others, which is exact and keeps the work small.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ KINDS = ("email", "ip", "card", "phone")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+NUMBER = re.compile(r"[+(]?[0-9][0-9()./-]*[,;:!?.]?")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
@@ -42,10 +44,27 @@ she paid with {card 4111 1111 1111 1111} on 2021-03-04
 card {card 5500005555555559} expires 04/27
 the host {ip 192.0.2.17} answered in 35 ms
 from {ip 198.51.100.4} to {ip 203.0.113.9} at 12:30
+hosts {ip 203.0.113.188} and {ip 198.51.100.214} or {ip 192.0.2.99} are down
+der Server {ip 198.51.100.23} und {ip 203.0.113.7} sind aus
 call {phone +44 20 7946 0018} from abroad
 reach us at {phone +1 (555) 010-7788} daily
 {email sales@example.com}
 {phone (718) 555-0162}
+appelez le {phone 01 99 00 12 34} avant midi
+mon portable est le {phone 06 39 98 45 67} ou {phone 07 39 98 10 22} le soir
+tél {phone 02.61.91.33.08} ou fax {phone 0353015577}
+rufen Sie {phone 030 23125 014} an oder {phone 0171 3920012} am Abend
+Telefon {phone 089/99998123} und Fax {phone 040-66969 144}
+meine Nummer ist {phone (0221) 4710 623} im Büro
+mobil {phone 0152 28817386} oder {phone 069 90009 33}
+llame al {phone 612 004 518} o al {phone 91 004 27 63} hoy
+mi número es {phone 955 01 42 80} en Sevilla y {phone 722004519} en casa
+de 12 34 56 à 78 90 points en 2019
+les numéros 05 12 23 31 44 ont gagné 1 250 000 euros
+im Jahr 1998 waren es 12 500 oder 13 750 Stück
+am 03.04.2015 um 08:15 Uhr kamen 120 Leute
+el 14/07/2016 vendieron 25 300 libros por 18,50 euros
+población 3 223 334 en 2018 y 47 en 1900
 version 1.2.3 came out in 2019 with 14 fixes
 the price rose from 1,299.00 to 1,450.50 within 30 days
 order 4785380592391139 was sent on 12-05-2020
@@ -98,13 +117,37 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+@lru_cache(100_000)
 def shape_features(word: str) -> tuple[str, ...]:
-    """What the model sees of a word: its shape, its number of digits and the card check digit."""
+    """What the model sees of a word alone: its shape, exact and coarse, its number of digits and the card check digit."""
     core = word.strip(".,;:!?\"'")[:64]
     digits = "".join(c for c in core if "0" <= c <= "9")
     shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", core))
     checked = "checked" if 13 <= len(digits) <= 19 and luhn(digits) else "unchecked"
-    return shape, f"{len(digits)} digits", f"{'@' in core}", checked
+    return shape, "like " + re.sub("9+", "9", shape), f"{len(digits)} digits", f"{'@' in core}", checked
+
+
+def run_features(run: list[str]) -> list[tuple[str, ...]]:
+    """The features of each word of a run, with those of the number that it is part of.
+
+    Words of digits and their separators form one number up to a punctuation mark.
+    """
+    out, at = [], 0
+    while at < len(run):
+        to = at
+        while to < len(run) and NUMBER.fullmatch(run[to]):
+            to += 1
+            if run[to - 1][-1] in ",;:!?.":
+                break
+        to = max(to, at + 1)
+        digits = [c for word in run[at:to] for c in word if "0" <= c <= "9"]
+        first = "+" if run[at][0] == "+" else "".join(digits[:1])
+        first = {"+": "+", "0": "0"}.get(first, "6-9" if first > "5" else "1-5")
+        size, parts = min(len(digits), 20), min(to - at, 6)
+        number = f"{size} together", f"{size} together from {first}", f"{size} in {parts} parts"
+        out += [(*shape_features(word), *number) for word in run[at:to]]
+        at = to
+    return out
 
 
 class WordTagger:
@@ -119,9 +162,6 @@ class WordTagger:
         if found is None:
             rows = [self.features[f] for f in features if f in self.features]
             found = self.weights[rows].sum(0)
-            # A shape never seen in training is no evidence of anything.
-            if features[0] not in self.features:
-                found = found - np.array([0.0, *[4.0] * len(KINDS)])
             if len(self.known) < 100_000:
                 self.known[features] = found
         return found
@@ -153,21 +193,23 @@ class WordTagger:
 
 
 def _examples(table: str) -> list[tuple[list[tuple[str, ...]], list[int]]]:
-    """Runs of candidate words of the labelled table with their tags."""
-    runs = []
+    """Runs of candidate words of the labelled table with their tags.
+
+    Each is there twice, once without exact shapes, so that the other features
+    are learned for words whose shape is new.
+    """
+    runs: list[tuple[list[str], list[int]]] = []
     for line in table.splitlines():
-        run: tuple[list, list] = ([], [])
+        runs.append(([], []))
         for mark, inside, plain in re.findall(r"\{(\w+) ([^}]*)\}|(\S+)", line):
             for word in (inside or plain).split():
                 if re.search("[0-9@]", word):
-                    run[0].append(shape_features(word))
-                    run[1].append(KINDS.index(mark) + 1 if mark else 0)
-                elif run[0]:
-                    runs.append(run)
-                    run = ([], [])
-        if run[0]:
-            runs.append(run)
-    return runs
+                    runs[-1][0].append(word)
+                    runs[-1][1].append(KINDS.index(mark) + 1 if mark else 0)
+                else:
+                    runs.append(([], []))
+    known = [(run_features(run), tags) for run, tags in runs if run]
+    return known + [([f[1:] for f in features], tags) for features, tags in known]
 
 
 def trained_tagger(table: str = LABELLED, rounds: int = 300, rate: float = 0.2, decay: float = 0.002) -> WordTagger:
@@ -218,8 +260,9 @@ def _model_spans(tagger: WordTagger, data: np.ndarray, bounds: np.ndarray) -> di
         return {}
     raw = data.tobytes()
     spelled = [raw[b:e].decode("utf-8", "replace") for b, e in zip(begins.tolist(), ends.tolist(), strict=True)]
-    scores = np.array([tagger.scores(shape_features(w)) for w in spelled])
     firsts = np.flatnonzero(~joined)
+    cuts = [*firsts.tolist(), len(spelled)]
+    scores = np.array([tagger.scores(f) for a, b in zip(cuts[:-1], cuts[1:], strict=True) for f in run_features(spelled[a:b])])
     tags = tagger.tags(scores, np.diff(np.append(firsts, len(joined))))
     letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     found: dict[int, list[tuple[int, int, int]]] = {}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from pricevault.llm import bpe, exact_dedup, mixing, ngram_join, personal_data, quality_rules, quoted_replies
 from pricevault.llm import substring_dedup, text_model, token_files
+from pricevault.llm.packed import text_bytes
 from pricevault.llm.wavelet import WaveletMatrix
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -155,6 +156,21 @@ def test_personal_data(spark):
     assert got[3]["spans"] == got[4]["spans"] == ""
 
 
+def test_personal_data_model_on_held_out_lines():
+    """All numbers are made up, and none stands in the labelled table."""
+    numbers = """06 12 34 56 78|01 40 20 50 13|04.91.12.33.47|0612345678|05 56 00 11 29|030 1234567|0176 12345678|(089) 123456
+        0711/2345678|0341-998877|0621 43 21 98|612 345 678|93 412 55 10|954 22 31 08|687123456|(617) 555-0123|312-555-0178"""
+    numbers = [n.strip() for n in re.split(r"[|\n]", numbers)]
+    plain = """in 1914 and 1918 there were 65 million|pages 112-118 of volume 31|on 21.06.2011 at 17:45 we had 31 degrees|18 27 36 45 are multiples
+        from 1 500 to 2 750 people|born 1879-03-14 in Ulm|id 5190837261540982 failed|about 67 500 000 in 2020|7 8 9 10 11 12 13|10.5 or 12.75 percent"""
+    plain = [n.strip() for n in re.split(r"[|\n]", plain)]
+    column = pa.array([f"number {n} please" for n in numbers] + plain)
+    found = personal_data._model_spans(personal_data.trained_tagger(), *text_bytes(column))
+    whole = [n for i, n in enumerate(numbers) if found.get(i) == [(3, 7, 7 + len(n))]]
+    assert len(whole) >= 0.9 * len(numbers), set(numbers) - set(whole)
+    assert not [t for i, t in enumerate(plain, len(numbers)) if i in found]
+
+
 def test_classifier_on_held_out_texts(spark):
     rng = random.Random(2)
     good = [sentence(rng, 60) for _ in range(200)]
