@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricevault.llm import bpe, exact_dedup, mixing, ngram_join, personal_data, quality_rules, substring_dedup, text_model, token_files
+from pricevault.llm import bpe, exact_dedup, mixing, ngram_join, personal_data, quality_rules, substring_dedup, text_model, token_files, vector_codes
 from pricevault.plans.workspace import new_workspace
 from pricevault.sources.tables import read_table
 
@@ -70,3 +70,8 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return ngram_join.near_duplicate_groups(read_table(spark, base, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, base: str) -> DataFrame:
+    coded = vector_codes.compress_vectors(read_table(spark, base, "embeddings"))
+    return coded.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
