@@ -44,13 +44,34 @@ def parse_document(text: Column) -> Column:
 
     Like :func:`parse_object`, but text after the object (which the JSON
     reader would ignore) makes the document unreadable, also when it is
-    another object: the text is read as the only element of an array.
+    another object: the text is read as the only element of an array. Text
+    that could close that array early is read as an object's value as well.
     """
     body = F.btrim(text, F.lit(_JSON_BLANKS))
     shaped = F.startswith(body, F.lit("{")) & F.endswith(body, F.lit("}"))
     listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{_TEXT_MAP}>", STRICT_JSON)
     only = F.get(F.filter(F.array(listed), lambda found: F.size(found) == 1), 0)
-    return F.when(shaped, F.get(only, 0))
+    as_value = F.from_json(F.concat(F.lit('{"":'), text, F.lit("}")), _TEXT_MAP, STRICT_JSON)
+    return F.when(shaped & (~text.rlike(r"\}\s*\]") | as_value.isNotNull()), F.get(only, 0))
+
+
+def object_entries(text: Column, doc: Column) -> Column:
+    """Keys and values of ``doc``, the parsed ``text``; values that are not JSON objects are null or no object's text.
+
+    A string may hold the text of an object. Only documents with a string
+    that begins like one are parsed again, with the types of their values.
+    """
+    entries = F.map_entries(doc)
+    typed = F.when(text.rlike(r'"\s*(\{|\\)'), F.map_entries(F.from_json(text, "map<string,variant>", STRICT_JSON)))
+
+    def objects_only(types: Column) -> Column:
+        def checked(entry: Column, i: Column) -> Column:
+            is_object = F.schema_of_variant(F.get(types, i)["value"]).startswith("OBJECT")
+            return F.struct(entry["key"].alias("key"), F.when(is_object, entry["value"]).alias("value"))
+
+        return F.when(types.isNull(), entries).otherwise(F.transform(entries, checked))
+
+    return F.get(F.transform(F.array(typed), objects_only), 0)
 
 
 def as_number(text: Column) -> Column:

@@ -31,3 +31,10 @@ def whole_seconds(later: Column, earlier: Column) -> Column:
 def utc_timestamp(text: str) -> Column:
     """A literal UTC timestamp from ``'YYYY-MM-DD HH:MM:SS'``."""
     return F.lit(f"{text}Z").cast("timestamp")
+
+
+def next_daily_run(ts: Column, hour: int = 13) -> Column:
+    """The first time at or after ``ts`` at which a job that runs daily at ``hour`` (UTC) starts."""
+    start = F.lit(hour * MICROS_PER_HOUR)
+    days = F.ceil((F.unix_micros(ts) - start) / F.lit(MICROS_PER_DAY)).cast("bigint")
+    return F.timestamp_micros(days * F.lit(MICROS_PER_DAY) + start)

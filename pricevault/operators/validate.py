@@ -19,7 +19,7 @@ file's row with array functions, so validation needs no shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricevault.functions.prices import as_number, is_valid_price, parse_document, parse_object
+from pricevault.functions.prices import as_number, is_valid_price, object_entries, parse_document, parse_object
 
 MALFORMED = "malformed_json"
 EMPTY = "empty_payload"
@@ -98,7 +98,7 @@ def entries_expr(content: Column) -> Column:
     """Validated entries of one response as ``array<struct<symbol, price_usd, reason>>``."""
 
     def from_doc(doc: Column) -> Column:
-        ranked = F.array_sort(F.transform(F.transform(F.transform(F.map_entries(doc), _parsed), _priced), _ranked))
+        ranked = F.array_sort(F.transform(F.transform(F.transform(object_entries(content, doc), _parsed), _priced), _ranked))
         kept = F.transform(first_per_symbol(ranked), lambda x: F.struct(*[x[f].alias(f) for f in _ENTRY_FIELDS]))
         return (
             F.when(doc.isNull(), _file_level(MALFORMED))
@@ -153,13 +153,13 @@ def split_quotes_rejects(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def latest_landed_quotes(entries: DataFrame) -> DataFrame:
-    """Collapse valid quotes repeated on ``(symbol, observed_at)``.
+    """Collapse valid quotes repeated on ``(symbol, observed_at)``; null times are equal.
 
     The quote from the latest-landed file wins, then the highest price. Needs
     ``landed_at``. One aggregation with map-side partial maxima.
     """
     return (
-        entries.where(F.col("reason").isNull() & F.col("observed_at").isNotNull())
+        entries.where(F.col("reason").isNull())
         .groupBy("symbol", "observed_at")
         .agg(F.max(F.struct("landed_at", "price_usd")).alias("_w"))
         .select("symbol", "observed_at", F.col("_w.price_usd").alias("price_usd"))
@@ -169,7 +169,7 @@ def latest_landed_quotes(entries: DataFrame) -> DataFrame:
 def earliest_landed_quotes(entries: DataFrame) -> DataFrame:
     """Like :func:`latest_landed_quotes`, but the earliest-landed file wins."""
     return (
-        entries.where(F.col("reason").isNull() & F.col("observed_at").isNotNull())
+        entries.where(F.col("reason").isNull())
         .groupBy("symbol", "observed_at")
         .agg(F.min(F.struct("landed_at", (-F.col("price_usd")).alias("neg"))).alias("_w"))
         .select("symbol", "observed_at", (-F.col("_w.neg")).alias("price_usd"))

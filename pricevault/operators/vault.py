@@ -239,17 +239,15 @@ def new_satellite_rows(
 ) -> DataFrame:
     """Satellite rows for quotes whose ``(key, observed_at)`` is not stored.
 
-    ``quotes`` has ``symbol, observed_at, price_usd``. Stored rows without
-    ``observed_at`` never match. An unchanged price at a new time is new.
+    ``quotes`` has ``symbol, observed_at, price_usd``. Null times are equal to
+    each other. An unchanged price at a new time is new.
     """
     keyed = (
-        quotes.where(F.col("observed_at").isNotNull())
-        .withColumn(KEY, business_key(F.col("symbol")))
+        quotes.withColumn(KEY, business_key(F.col("symbol")))
         .groupBy(KEY, "observed_at")
         .agg(F.max("price_usd").alias("price_usd"))
     )
-    stored = sat.where(F.col("observed_at").isNotNull()).select(KEY, "observed_at")
-    return keyed.join(stored, [KEY, "observed_at"], "left_anti").select(
+    return without_stored(keyed, sat).select(
         KEY,
         "observed_at",
         "price_usd",
@@ -258,6 +256,12 @@ def new_satellite_rows(
     )
 
 
+def without_stored(rows: DataFrame, sat: DataFrame) -> DataFrame:
+    """Rows whose ``(key, observed_at)`` no satellite row has; null times are equal to each other."""
+    stored = sat.select(F.col(KEY).alias("_key"), F.col("observed_at").alias("_at")).distinct()
+    return rows.join(stored, (rows[KEY] == stored["_key"]) & rows["observed_at"].eqNullSafe(stored["_at"]), "left_anti")
+
+
 def satellite_change_only(sat: DataFrame) -> DataFrame:
     """Observations where a key's price changed (hash-diff change detection).
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricevault.functions.timeutil import utc_timestamp
 from pricevault.operators.validate import latest_landed_quotes
 from pricevault.plans import inputs as I
-from pricevault.plans import jobs
+from pricevault.plans import daily_loads, jobs
 from pricevault.plans.store import VaultStore
 from pricevault.plans.workspace import new_workspace
 from pricevault.sources.tables import table_path
@@ -103,3 +103,26 @@ def upsert_ticks_merge(spark: SparkSession, base: str) -> DataFrame:
     ticks = I.ticks(spark, base)
     merged = jobs.merge_quotes(ticks, f"{ws}/quotes", f"{ws}/staging")
     return merged.select("tick_id", "symbol", "observed_at", "price_usd", "volume_usd", "ingested_at")
+
+
+# The daily loads are made up for in runs that end at these times, and one for the rest.
+RUN_ENDS = ("2024-02-01 13:00:00", "2024-03-01 13:00:00")
+
+
+def vault_daily_loads_job(spark: SparkSession, base: str) -> DataFrame:
+    """The satellite after daily vault loads from an empty vault, in several runs that go on from each other."""
+    ws = new_workspace(spark, "vault_daily_loads_job")
+    for run, end in enumerate((*RUN_ENDS, None)):
+        until = None if end is None else utc_timestamp(end)
+        daily_loads.run_vault_loads(I.files(spark, base), f"{ws}/vault", f"{ws}/staging/{run}", until, RECORD_SOURCE)
+    satellite = daily_loads.lasting_vault(f"{ws}/vault").read_satellite(spark)
+    return satellite.select("h_crypto_hash_key", "observed_at", "price_usd", "load_date", "record_source")
+
+
+def satellite_corrections_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every price version that daily loads of the tick feed store, in several runs that go on from each other."""
+    ws = new_workspace(spark, "satellite_corrections_job")
+    for run, end in enumerate((*RUN_ENDS, None)):
+        until = None if end is None else utc_timestamp(end)
+        versions = daily_loads.run_correction_loads(I.ticks(spark, base), f"{ws}/satellite", f"{ws}/staging/{run}", until)
+    return versions.select("h_crypto_hash_key", "symbol", "observed_at", "load_date", "price_usd")

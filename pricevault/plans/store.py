@@ -40,12 +40,13 @@ class VaultStore:
     def read_satellite(self, spark: SparkSession, capture_dates: DataFrame | None = None) -> DataFrame:
         """The stored satellite; with ``capture_dates`` the appended part is read
         only for those dates (a semi join on the partition column, which Spark
-        turns into partition pruning)."""
+        turns into partition pruning) and for rows without a time."""
         parts = [spark.read.parquet(p).select(*SAT_COLUMNS) for p in self.seed_satellite]
-        own = read_if_exists(spark, self.satellite)
+        own = read_if_exists(spark, self.satellite, schema=f"{SAT_SCHEMA}, capture_date date")
         if own is not None:
             if capture_dates is not None:
-                own = own.join(F.broadcast(capture_dates), "capture_date", "left_semi")
+                undated = own.where(F.col("capture_date").isNull())
+                own = own.join(F.broadcast(capture_dates), "capture_date", "left_semi").unionByName(undated)
             parts.append(own.select(*SAT_COLUMNS))
         return _union(spark, parts, SAT_SCHEMA)
 
@@ -54,7 +55,7 @@ class VaultStore:
 
     def append_satellite(self, rows: DataFrame) -> None:
         dated = rows.select(*SAT_COLUMNS).withColumn("capture_date", utc_date(F.col("observed_at")))
-        append_parquet(dated, self.satellite, partition_by=("capture_date",))
+        append_parquet(dated.hint("rebalance", "capture_date"), self.satellite, partition_by=("capture_date",))
 
 
 def _union(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame:

@@ -85,8 +85,8 @@ def only_new(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str]) ->
 
 
 def write_json_lines(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "append") -> None:
-    """Write JSON Lines with UTC time stamps, optionally partitioned."""
-    writer = df.write.mode(mode).option("timeZone", "UTC")
+    """Write JSON Lines with UTC time stamps to the microsecond, optionally partitioned."""
+    writer = df.write.mode(mode).option("timeZone", "UTC").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)

@@ -33,6 +33,10 @@ HAND_WRITTEN = [
     ("14", '{"bitcoin":{"usd":NaN}}'),
     ("15", '{"bitcoin":{"usd":1}} trailing text'),
     ("16", '  \n{"bitcoin":{"usd":2}}\n  '),
+    ("17", '{"a":"{\\"usd\\":5}","b":{"usd":6},"c":"\\n{\\"usd\\":7}","d":{"usd":"\\u0038"}}'),
+    ("18", '{"a":{"usd":1}}][{"a":{"usd":2}}'),
+    ("19", '{"a":{"usd":1}},{"b":{"usd":2}}'),
+    ("20", '{"a":{"usd":1,"sizes":[{"b":1} ]}}'),
 ]
 
 
