@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from pricevault.functions.keys import business_key
-from pricevault.functions.timeutil import MICROS_PER_DAY
+from pricevault.functions.timeutil import MICROS_PER_DAY, utc_date
 
 KEY = "h_crypto_hash_key"
 DEFAULT_SOURCE = "API_COINGECKO"
@@ -262,6 +262,21 @@ def without_stored(rows: DataFrame, sat: DataFrame) -> DataFrame:
     return rows.join(stored, (rows[KEY] == stored["_key"]) & rows["observed_at"].eqNullSafe(stored["_at"]), "left_anti")
 
 
+def missed_load_days(quotes: DataFrame, sat: DataFrame) -> DataFrame:
+    """UTC days whose quotes are not all stored: ``day, quotes, missing``.
+
+    ``quotes`` has ``symbol, observed_at``; quotes without a time belong to no
+    day. Both sides are counted in one aggregation, so repeated rows and hot
+    coins are combined before the shuffle.
+    """
+    quoted = quotes.select(business_key(F.col("symbol")).alias(KEY), "observed_at", F.lit(True).alias("_quoted"))
+    stored = sat.select(KEY, "observed_at", F.lit(False).alias("_quoted"))
+    pairs = quoted.unionByName(stored).where(F.col("observed_at").isNotNull()).groupBy(KEY, "observed_at")
+    found = pairs.agg(F.max("_quoted").alias("_quoted"), F.min("_quoted").alias("_missing")).where("_quoted")
+    days = found.groupBy(utc_date(F.col("observed_at")).alias("day"))
+    return days.agg(F.count(F.lit(1)).alias("quotes"), F.count_if("_missing").alias("missing")).where("missing > 0")
+
+
 def satellite_change_only(sat: DataFrame) -> DataFrame:
     """Observations where a key's price changed (hash-diff change detection).
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pricevault.functions.timeutil import utc_timestamp
 from pricevault.operators.validate import latest_landed_quotes
 from pricevault.plans import inputs as I
-from pricevault.plans import daily_loads, jobs
+from pricevault.plans import daily_loads, dashboard, jobs
 from pricevault.plans.store import VaultStore
-from pricevault.plans.workspace import new_workspace
+from pricevault.plans.workspace import new_namespace, new_workspace
 from pricevault.sources.tables import table_path
 
 # Fixed load time of the vault runs, so reruns are comparable.
@@ -76,8 +76,8 @@ def ticker_prices_job(spark: SparkSession, base: str) -> DataFrame:
 
 def bronze_to_silver_job(spark: SparkSession, base: str) -> DataFrame:
     """Wide silver table of readable snapshots, replaced on each run."""
-    ws = new_workspace(spark, "bronze_to_silver_job")
-    return jobs.bronze_to_silver(I.preferred(spark, base), f"{ws}/lines", f"{ws}/silver/crypto_prices", F.current_timestamp())
+    ws, tables = new_workspace(spark, "bronze_to_silver_job"), new_namespace(spark, "silver")
+    return jobs.bronze_to_silver(I.preferred(spark, base), f"{tables}.crypto_prices", f"{ws}/entries", F.current_timestamp())
 
 
 def hub_incremental_load(spark: SparkSession, base: str) -> DataFrame:
@@ -126,3 +126,23 @@ def satellite_corrections_job(spark: SparkSession, base: str) -> DataFrame:
         until = None if end is None else utc_timestamp(end)
         versions = daily_loads.run_correction_loads(I.ticks(spark, base), f"{ws}/satellite", f"{ws}/staging/{run}", until)
     return versions.select("h_crypto_hash_key", "symbol", "observed_at", "load_date", "price_usd")
+
+
+def warehouse_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """The vault's price history with tickers and names, in the warehouse table of the dashboard."""
+    ws, tables = new_workspace(spark, "warehouse_history_job"), new_namespace(spark, "warehouse")
+    return dashboard.load_price_history(
+        I.hub(spark, base), I.satellite(spark, base), I.coins(spark, base), f"{tables}.price_history", f"{ws}/staging"
+    )
+
+
+# Time that the market overview describes.
+OVERVIEW_TIME = "2024-04-01 00:00:00"
+
+
+def market_overview_job(spark: SparkSession, base: str) -> DataFrame:
+    """The dashboard's market table: latest prices, their changes, and coins ranked by volume."""
+    ws, tables = new_workspace(spark, "market_overview_job"), new_namespace(spark, "dashboard")
+    return dashboard.publish_market_overview(
+        I.quotes(spark, base), I.coins(spark, base), utc_timestamp(OVERVIEW_TIME), f"{tables}.market_overview", f"{ws}/staging"
+    )

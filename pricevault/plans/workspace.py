@@ -39,3 +39,11 @@ def ensure_checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the checkpoint folder."""
     return f"{ensure_checkpoint_root(spark)}/pricevault-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def new_namespace(spark: SparkSession, name: str) -> str:
+    """A fresh catalog namespace for one run of a job; its tables lie under the checkpoint folder."""
+    folder = new_workspace(spark, name)
+    namespace = folder.rsplit("/", 1)[1].replace("-", "_")
+    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION '{folder}'")
+    return namespace
