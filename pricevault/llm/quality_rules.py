@@ -23,6 +23,8 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 #: Probability of good quality that a text without bad votes starts with.
 START = 0.95
+#: Texts of fewer words are searched for repeated windows in a faster way.
+SHORT = 2**16
 #: Bounds of the estimated share of good texts.
 LEAST, MOST = 0.5, 0.99
 
@@ -34,37 +36,40 @@ def _count(text: Column, letters: str) -> Column:
 def _repeated(words: Column) -> Column:
     """How many words lie in windows of five words that occur twice or more."""
 
-    def in_sorted(windows: Column, mask: Column) -> Column:
-        # High bits of the hash and the place in one number: a plain sort brings equal windows together.
-        packed = F.transform(windows, lambda h, i: h.bitwiseAND(-mask).bitwiseOR(i.cast("long")))
+    def covered(at: Column) -> Column:
+        gaps = F.transform(at, lambda p, i: F.least(F.lit(WINDOW).cast("long"), F.coalesce(F.get(at, i + 1) - p, F.lit(WINDOW))))
+        return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: total + gap)
+
+    def places(ordered: Column, window, place) -> Column:
+        """Places of the windows that equal a neighbour in the sorted array."""
 
-        def places(ordered: Column) -> Column:
-            def window(value: Column) -> Column:
-                return F.get(windows, value.bitwiseAND(mask - 1).cast("int"))
+        def again(value: Column, i: Column) -> Column:
+            same = [F.coalesce(window(F.get(ordered, i + k)) == window(value), F.lit(False)) for k in (-1, 1)]
+            return same[0] | same[1]
 
-            def again(value: Column, i: Column) -> Column:
-                own = window(value)
-                return F.coalesce(own == window(F.get(ordered, i - 1)), F.lit(False)) | F.coalesce(
-                    own == window(F.get(ordered, i + 1)), F.lit(False)
-                )
+        return F.array_sort(F.transform(F.filter(ordered, again), place))
 
-            return F.array_sort(F.transform(F.filter(ordered, again), lambda v: v.bitwiseAND(mask - 1)))
+    def in_short(windows: Column) -> Column:
+        # High bits of the hash and the place in one number: a plain sort brings equal windows together.
+        packed = F.transform(windows, lambda h, i: h.bitwiseAND(F.lit(-SHORT)).bitwiseOR(i.cast("long")))
 
-        def covered(at: Column) -> Column:
-            gaps = F.transform(at, lambda p, i: F.least(F.lit(WINDOW).cast("long"), F.coalesce(F.get(at, i + 1) - p, F.lit(WINDOW))))
-            return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: total + gap)
+        def place(value: Column) -> Column:
+            return value.bitwiseAND(F.lit(SHORT - 1))
 
-        return let(let(F.sort_array(packed), places), covered)
+        return let(F.sort_array(packed), lambda o: places(o, lambda v: F.get(windows, place(v).cast("int")), place))
+
+    def in_long(windows: Column) -> Column:
+        # The high bits alone would often agree by chance.
+        pairs = F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("place")))
+        return let(F.sort_array(pairs), lambda o: places(o, lambda v: v["hash"], lambda v: v["place"]))
 
     def windows(hashes: Column) -> Column:
         each = F.transform(hashes, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, WINDOW)]))
         return F.slice(each, 1, F.size(hashes) - (WINDOW - 1))
 
-    mask = F.when(F.size(words) < 2**20, F.lit(2**20)).otherwise(F.lit(2**31)).cast("long")
     hashed = F.transform(words, lambda w: F.xxhash64(w))
-    return F.when(F.size(words) < WINDOW, F.lit(0).cast("long")).otherwise(
-        let(let(hashed, windows), lambda w: let(mask, lambda m: in_sorted(w, m)))
-    )
+    found = let(let(hashed, windows), lambda w: F.when(F.size(w) < SHORT, in_short(w)).otherwise(in_long(w)))
+    return F.when(F.size(words) < WINDOW, F.lit(0).cast("long")).otherwise(let(found, covered))
 
 
 def text_figures(docs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ find its occurrences without reading the other shards.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +24,8 @@ from pricevault.workers import ship_package
 
 SHARD_TOKENS = 4_000_000
 SHARDS = "part int, shard int, part_start long, doc_ids array<long>, sizes array<long>, planes binary"
+#: Letters of Latin-1, which the tokenizer never splits or joins with others.
+_LETTERS = re.compile("[a-zA-ZÀ-ÖØ-öø-ÿ]+")
 _STOPS = np.zeros(256, bool)
 _STOPS[[ord(c) for c in ".,;:!?"]] = True
 
@@ -38,6 +41,34 @@ def tokenizer(definition: str):
     return made
 
 
+@lru_cache(2)
+def _word_ends(definition: str) -> np.ndarray:
+    """Which ids end a word."""
+    vocabulary = tokenizer(definition).get_vocab()
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+    return ends
+
+
+def _single_words(definition: str, words: list[str]) -> tuple[np.ndarray, list[int]]:
+    """The ids of all words one after another, and how many each word has."""
+    ids = [e.ids for e in tokenizer(definition).encode_batch_fast(words, add_special_tokens=False)]
+    return np.array([i for x in ids for i in x], np.uint32), [len(x) for x in ids]
+
+
+def _joined_words(definition: str, words: list[str]) -> tuple[np.ndarray, list[int] | np.ndarray]:
+    """Like :func:`_single_words` for words of letters only, which the library encodes faster in long texts.
+
+    Each of them has one id that ends a word, by which the ids are dealt to the words.
+    """
+    texts = [" ".join(words[at : at + 500]) for at in range(0, len(words), 500)]
+    ids = np.concatenate([np.array(e.ids, np.uint32) for e in tokenizer(definition).encode_batch_fast(texts, add_special_tokens=False)])
+    ends = np.flatnonzero(_word_ends(definition)[ids]) + 1
+    if len(ends) != len(words) or ends[-1] != len(ids):  # the tokenizer marks words in another way
+        return _single_words(definition, words)
+    return ids, np.diff(ends, prepend=0)
+
+
 def encode_words(definition: str, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts one after another, and how many each text has.
 
@@ -63,14 +94,17 @@ def encode_words(definition: str, column: pa.Array) -> tuple[np.ndarray, np.ndar
     _, firsts, which = np.unique(span_hashes(data, begins, ends), return_index=True, return_inverse=True)
     raw = data.tobytes()
     spelled = [raw[b:e].decode("utf-8", "replace") for b, e in zip(begins[firsts].tolist(), ends[firsts].tolist(), strict=True)]
-    model, made = tokenizer(definition), []
-    sizes = np.zeros(len(spelled), np.int64)
-    for at in range(0, len(spelled), 50_000):
-        ids = [e.ids for e in model.encode_batch_fast(spelled[at : at + 50_000], add_special_tokens=False)]
-        sizes[at : at + len(ids)] = [len(x) for x in ids]
-        made.append(np.array([i for x in ids for i in x], np.uint32))
+    plain = np.array([_LETTERS.fullmatch(w) is not None for w in spelled], bool)
+    sizes, heads, made, done = np.zeros(len(spelled), np.int64), np.zeros(len(spelled), np.int64), [], 0
+    for chosen, encode in ((np.flatnonzero(plain), _joined_words), (np.flatnonzero(~plain), _single_words)):
+        for at in range(0, len(chosen), 50_000):
+            part = chosen[at : at + 50_000]
+            ids, sizes[part] = encode(definition, [spelled[i] for i in part.tolist()])
+            heads[part] = done + np.cumsum(sizes[part]) - sizes[part]
+            made.append(ids)
+            done += len(ids)
     ids = np.concatenate([*made, np.zeros(0, np.uint32)])
-    out = ids[spread((np.cumsum(sizes) - sizes)[which], sizes[which])]
+    out = ids[spread(heads[which], sizes[which])]
     texts = np.searchsorted(bounds, begins, side="right") - 1
     return out, np.bincount(texts, sizes[which], len(column)).astype(np.int64)
 

@@ -121,6 +121,13 @@ def test_near_duplicates(docs, texts):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_repeated_words_of_a_very_long_text(spark):
+    """1.3 million words, of which the last half million repeat earlier ones."""
+    text = F.expr("array_join(concat(sequence(1, 800000), sequence(200001, 700000)), ' ')")
+    row = quality_rules.text_figures(spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text"))).first()
+    assert (row["n_words"], row["n_repeat_words"]) == (1_300_000, 1_000_000)
+
+
 def test_repeated_passages(docs, texts):
     raw = [(t or "").encode() for t in texts]
     counts = Counter(t[k : k + 400] for t in raw for k in range(len(t) - 399))
