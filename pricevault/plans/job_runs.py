@@ -105,8 +105,8 @@ def upsert_ticks_merge(spark: SparkSession, base: str) -> DataFrame:
     return merged.select("tick_id", "symbol", "observed_at", "price_usd", "volume_usd", "ingested_at")
 
 
-# The daily loads are made up for in runs that end at these times, and one for the rest.
-RUN_ENDS = ("2024-02-01 13:00:00", "2024-03-01 13:00:00")
+# The daily loads are made up for in a run that ends at this time, and one for the rest.
+RUN_ENDS = ("2024-02-15 13:00:00",)
 
 
 def vault_daily_loads_job(spark: SparkSession, base: str) -> DataFrame:
