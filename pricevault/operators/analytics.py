@@ -45,9 +45,9 @@ def hourly_ohlc_bars(quotes: DataFrame) -> DataFrame:
     )
 
 
-def price_history_daily(quotes: DataFrame) -> DataFrame:
-    """Open, high, low, close and quote count per coin and UTC day."""
-    return quotes.withColumn("day", utc_date(F.col(T))).groupBy("symbol", "day").agg(*_ohlc())
+def price_history_daily(quotes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Open, high, low, close and quote count per coin and UTC day, and per further columns ``by``."""
+    return quotes.withColumn("day", utc_date(F.col(T))).groupBy("symbol", "day", *by).agg(*_ohlc())
 
 
 def _vwap_parts() -> list[Column]:
@@ -183,44 +183,38 @@ def top_movers_daily(quotes: DataFrame, k: int = 5) -> DataFrame:
 def rolling_24h_volume(quotes: DataFrame, hours: int = 24, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Quotes and volume of the coin over the trailing ``hours`` of observation time.
 
-    Each quote adds itself at its time and is taken out again, by a marker
-    row, ``hours`` later; the running sum of these changes at time ``t`` is
-    the total over ``(t - hours, t]``. The running sum is a window within
-    short time buckets plus a running sum of earlier buckets' totals, so no
-    task holds more than a bucket of one coin whatever the window length.
-    Volumes are summed as decimals, which keeps the subtractions exact.
+    A quote's total has three parts: the quotes of its own time bucket up to
+    it, those of the bucket ``hours`` earlier that lie within reach, found by a
+    marker row there, and the totals of the buckets between. So no task holds
+    more than a bucket of one coin whatever the window length, and nothing is
+    subtracted, which would lose small volumes beside large ones.
+    ``bucket_micros`` must divide the window.
     """
     width = hours * MICROS_PER_HOUR
-    vol = F.col("volume_usd").cast("decimal(38,10)")
-    zero = F.lit(0).cast("decimal(38,10)")
-    base = quotes.select("symbol", T, "volume_usd").withColumn("_at", F.unix_micros(T))
-    own = base.select(
-        "symbol", T, "_at", F.lit(1).alias("_kind"), F.lit(1).cast("long").alias("_dn"),
-        F.coalesce(vol, zero).alias("_dv"), F.when(vol.isNotNull(), 1).otherwise(0).cast("long").alias("_dc"),
-    )
-    expiry = base.select(
-        "symbol", F.lit(None).cast("timestamp").alias(T), (F.col("_at") + F.lit(width)).alias("_at"), F.lit(0).alias("_kind"),
-        F.lit(-1).cast("long").alias("_dn"), (-F.coalesce(vol, zero)).alias("_dv"),
-        F.when(vol.isNotNull(), -1).otherwise(0).cast("long").alias("_dc"),
-    )
-    rows = own.unionByName(expiry).withColumn(BUCKET, F.floor(F.col("_at") / F.lit(bucket_micros)).cast("bigint"))
-    w = Window.partitionBy("symbol", BUCKET).orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    local = rows.select(
-        "symbol", BUCKET, T, "_kind",
-        F.sum("_dn").over(w).alias("_n"), F.sum("_dv").over(w).alias("_v"), F.sum("_dc").over(w).alias("_c"),
-    ).where(F.col("_kind") == 1)
-    totals = rows.groupBy("symbol", BUCKET).agg(F.sum("_dn").alias("_tn"), F.sum("_dv").alias("_tv"), F.sum("_dc").alias("_tc"))
-    wb = Window.partitionBy("symbol").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = totals.select(
-        "symbol", BUCKET, F.sum("_tn").over(wb).alias("_pn"), F.sum("_tv").over(wb).alias("_pv"), F.sum("_tc").over(wb).alias("_pc")
-    )
-    joined = local.join(earlier, ["symbol", BUCKET])
-    n = F.col("_n") + F.coalesce("_pn", F.lit(0))
-    v = F.col("_v") + F.coalesce("_pv", zero)
-    c = F.col("_c") + F.coalesce("_pc", F.lit(0))
-    return joined.select(
-        "symbol", T, n.cast("bigint").alias("quotes_24h"), F.when(c > 0, v.cast("double")).alias("volume_24h")
+    if width % bucket_micros:
+        raise ValueError("buckets must divide the window")
+    base = quotes.select("symbol", T, F.unix_micros(T).alias("_at"), F.col("volume_usd").alias("_v"))
+    marks = base.select("symbol", T, (F.col("_at") - width).alias("_at"), F.lit(None).cast("double").alias("_v"), F.lit(0).alias("_own"))
+    rows = base.withColumn("_own", F.lit(1)).unionByName(marks)
+    rows = rows.withColumn(BUCKET, F.floor(F.col("_at") / F.lit(bucket_micros)).cast("bigint"))
+    bucket = Window.partitionBy("symbol", BUCKET)
+    upto = bucket.orderBy("_at", "_own").rowsBetween(Window.unboundedPreceding, 0)
+    after = bucket.orderBy(F.desc("_at"), "_own").rowsBetween(Window.unboundedPreceding, 0)
+
+    def part(column: str) -> Column:
+        return F.when(F.col("_own") == 1, F.sum(column).over(upto)).otherwise(F.sum(column).over(after))
+
+    parts = rows.select("symbol", T, F.when(F.col("_own") == 1, F.col(BUCKET)).alias(BUCKET), part("_own").alias("_n"), part("_v").alias("_v"))
+    ends = parts.groupBy("symbol", T).agg(F.max(BUCKET).alias(BUCKET), F.sum("_n").alias("_n"), F.sum("_v").alias("_v"))
+    totals = rows.where("_own = 1").groupBy("symbol", BUCKET).agg(F.count(F.lit(1)).alias("_tn"), F.sum("_v").alias("_tv"))
+    between = Window.partitionBy("symbol").orderBy(BUCKET).rangeBetween(1 - width // bucket_micros, -1)
+    none = F.lit(width == bucket_micros)
+    middle = totals.select(
+        "symbol", BUCKET, F.when(~none, F.sum("_tn").over(between)).alias("_tn"), F.when(~none, F.sum("_tv").over(between)).alias("_tv")
     )
+    volume = F.coalesce(F.col("_v") + F.col("_tv"), "_v", "_tv")
+    count = (F.col("_n") + F.coalesce("_tn", F.lit(0))).cast("bigint")
+    return ends.join(middle, ["symbol", BUCKET]).select("symbol", T, count.alias("quotes_24h"), volume.alias("volume_24h"))
 
 
 def max_drawdown(quotes: DataFrame) -> DataFrame:

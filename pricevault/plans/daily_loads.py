@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricevault.functions.keys import business_key
-from pricevault.functions.timeutil import utc_date
+from pricevault.functions.timeutil import MICROS_PER_DAY, next_daily_run, utc_date
 from pricevault.operators import vault
+from pricevault.operators.analytics import price_history_daily
 from pricevault.operators.quality import require_readable
 from pricevault.operators.ticks import clean_ticks
 from pricevault.operators.validate import parse_entries
@@ -125,3 +126,68 @@ def run_correction_loads(ticks: DataFrame, root: str, staging: str, until: Colum
     append_parquet(fresh.hint("rebalance", "obs_date"), satellite, partition_by=("obs_date",))
     log.complete(due.select("load_date"))
     return spark.read.schema(f"{VERSION_SCHEMA}, obs_date date").parquet(satellite).drop("obs_date")
+
+
+FIGURES = ("open", "high", "low", "close", "n")
+PUBLICATION_SCHEMA = "symbol string, load_date timestamp, open double, high double, low double, close double, n bigint, restated boolean, day date"
+
+
+def run_history_loads(ticks: DataFrame, root: str, staging: str, until: Column | None = None) -> DataFrame:
+    """Run the due daily loads of the dashboard's daily price history; returns the log of all publications.
+
+    A load publishes each coin's figures of a past day when it has none yet,
+    or when late ticks or corrections changed them. The history table holds
+    the newest figures; days without new ticks stay untouched. The log keeps
+    every publication, and whether it restated an earlier one. Repeating a run
+    adds nothing.
+    """
+    spark = ticks.sparkSession
+    log, loads = f"{root}/publications", LoadLog(spark, f"{root}/loads")
+    last, run = loads.last(), next_daily_run(F.col("ingested_at"))
+    arrived = ticks if until is None else ticks.where(F.col("ingested_at") <= until).where(run <= until)
+    end = arrived.agg(F.max(F.unix_micros(run))).first()[0]
+    if end is not None and end != last:
+        _publish_history(arrived, root, staging, last, end)
+        loads.complete(spark.range(1).select(F.timestamp_micros(F.lit(end)).alias("load_date")))
+    return spark.read.schema(PUBLICATION_SCHEMA).parquet(log)
+
+
+def _publish_history(arrived: DataFrame, root: str, staging: str, last: int | None, end: int) -> None:
+    spark = arrived.sparkSession
+    known_ticks = clean_ticks(arrived).withColumn("day", utc_date(F.col("observed_at")))
+    # A day's figures are published once it is over.
+    day_end = next_daily_run(F.timestamp_micros((F.unix_date("day").cast("long") + 1) * MICROS_PER_DAY))
+    known_ticks = known_ticks.withColumn("load_date", F.greatest(next_daily_run(F.col("ingested_at")), day_end))
+    due = known_ticks.where(F.col("load_date") <= F.timestamp_micros(F.lit(end)))
+    if last is not None:
+        since = F.timestamp_micros(F.lit(last))
+        recent = (F.col("ingested_at") > since) | (F.col("observed_at") > since - F.expr("INTERVAL 2 DAYS"))
+        due = due.where(recent & (F.col("load_date") > since))
+    touched = due.groupBy("symbol", "day").agg(F.collect_set("load_date").alias("loads"))
+    overwrite_parquet(touched, f"{staging}/touched")
+    touched = spark.read.parquet(f"{staging}/touched")
+
+    # Each price counts from the load that learns of it until the one that learns of its correction.
+    winner = F.max(F.struct("ingested_at", "price_usd", "tick_id")).alias("winner")
+    prices = known_ticks.groupBy("symbol", "day", "observed_at", "load_date").agg(winner).join(touched, ["symbol", "day"])
+    corrected = F.lead("load_date").over(Window.partitionBy("symbol", "observed_at").orderBy("load_date"))
+    prices = prices.withColumn("_next", corrected)
+    counted = F.filter("loads", lambda load: (load >= F.col("load_date")) & (F.col("_next").isNull() | (load < F.col("_next"))))
+    as_of = prices.select("symbol", "observed_at", F.col("winner.price_usd").alias("price_usd"), F.explode(counted).alias("load_date"))
+    figures = price_history_daily(as_of, ("load_date",)).withColumn("known", F.lit(False))
+
+    log = f"{root}/publications"
+    published = read_if_exists(spark, log, schema=PUBLICATION_SCHEMA)
+    if published is not None:
+        days = F.broadcast(touched.select("day").distinct())  # as many as the days that the due ticks tell of
+        figures = figures.unionByName(published.join(days, "day", "left_semi").drop("restated").withColumn("known", F.lit(True)))
+    before = F.lag(F.struct(*FIGURES)).over(Window.partitionBy("symbol", "day").orderBy("load_date", F.desc("known")))
+    changed = figures.withColumn("_before", before).where(~F.col("known") & ~F.struct(*FIGURES).eqNullSafe(F.col("_before")))
+    rows = changed.select("symbol", "load_date", *FIGURES, F.col("_before").isNotNull().alias("restated"), "day")
+    overwrite_parquet(rows, f"{staging}/publications")
+    append_parquet(spark.read.schema(rows.schema).parquet(f"{staging}/publications").hint("rebalance", "day"), log, partition_by=("day",))
+
+    newest = F.max(F.struct("load_date", *FIGURES)).alias("newest")
+    current = spark.read.schema(PUBLICATION_SCHEMA).parquet(log).join(F.broadcast(touched.select("day").distinct()), "day", "left_semi")
+    history = current.groupBy("symbol", "day").agg(newest).select("symbol", "newest.*", "day")
+    replace_partitions(history.hint("rebalance", "day"), f"{root}/history", ("day",))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricevault.functions.timeutil import utc_timestamp
 from pricevault.operators.validate import latest_landed_quotes
 from pricevault.plans import inputs as I
-from pricevault.plans import daily_loads, dashboard, jobs
+from pricevault.plans import daily_loads, dashboard, jobs, repairs
 from pricevault.plans.store import VaultStore
 from pricevault.plans.workspace import new_namespace, new_workspace
 from pricevault.sources.tables import table_path
@@ -24,6 +24,8 @@ TICKER_PROCESSED_AT = "2024-04-05 13:30:00"
 BACKFILL_START = "2024-02-01"
 BACKFILL_END = "2024-02-08"
 RECORD_SOURCE = "API_COINGECKO"
+# The feed is merged in batches of whole UTC days that arrive between these times.
+MERGE_DATES = ("0001-01-01 00:00:00", "2024-02-15 00:00:00", "2024-04-01 00:00:00", "9999-01-01 00:00:00")
 
 
 def vault_store(base: str, ws: str) -> VaultStore:
@@ -98,10 +100,12 @@ def satellite_incremental_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upsert_ticks_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Daily ingest batches of the feed merged into a quotes table keyed by coin and second."""
+    """Ingest batches of whole days of the feed merged into a quotes table keyed by coin and second."""
     ws = new_workspace(spark, "upsert_ticks_merge")
     ticks = I.ticks(spark, base)
-    merged = jobs.merge_quotes(ticks, f"{ws}/quotes", f"{ws}/staging")
+    for batch, (start, end) in enumerate(zip(MERGE_DATES, MERGE_DATES[1:], strict=False)):
+        arrived = ticks.where((F.col("ingested_at") >= utc_timestamp(start)) & (F.col("ingested_at") < utc_timestamp(end)))
+        merged = jobs.merge_quotes(arrived, f"{ws}/quotes", f"{ws}/staging/{batch}")
     return merged.select("tick_id", "symbol", "observed_at", "price_usd", "volume_usd", "ingested_at")
 
 
@@ -146,3 +150,29 @@ def market_overview_job(spark: SparkSession, base: str) -> DataFrame:
     return dashboard.publish_market_overview(
         I.quotes(spark, base), I.coins(spark, base), utc_timestamp(OVERVIEW_TIME), f"{tables}.market_overview", f"{ws}/staging"
     )
+
+
+def history_restatement_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every publication of the daily price history by daily loads, in several runs that go on from each other."""
+    ws = new_workspace(spark, "history_restatement_job")
+    for run, end in enumerate((*RUN_ENDS, None)):
+        until = None if end is None else utc_timestamp(end)
+        published = daily_loads.run_history_loads(I.ticks(spark, base), f"{ws}/history", f"{ws}/staging/{run}", until)
+    return published.select("symbol", "day", "load_date", "open", "high", "low", "close", "n", "restated")
+
+
+def missed_polls_backfill_job(spark: SparkSession, base: str) -> DataFrame:
+    """Satellite rows that fill the hours without a poll from the tick feed."""
+    ws = new_workspace(spark, "missed_polls_backfill_job")
+    polled = latest_landed_quotes(I.entries(spark, base))
+    rows = repairs.backfill_missed_polls(polled, I.quotes(spark, base), vault_store(base, ws), f"{ws}/staging", utc_timestamp(LOAD_TS))
+    return rows.select("h_crypto_hash_key", "observed_at", "price_usd", "load_date", "record_source")
+
+
+def vault_repair_job(spark: SparkSession, base: str) -> DataFrame:
+    """The repaired satellite, with the coin of each row."""
+    ws = new_workspace(spark, "vault_repair_job")
+    vault = repairs.RepairedVault(spark, f"{ws}/vault")
+    vault.hub.replace(I.hub(spark, base))
+    vault.satellite.replace(I.satellite(spark, base))
+    return repairs.repair_vault(vault, I.coins(spark, base))

@@ -143,3 +143,29 @@ def test_price_versions_equal_a_replay_of_every_day(spark, data_root, tmp_path,
         assert len(rows) == len(expected) and {tuple(r) for r in rows} == expected
     latest = versions.groupBy("symbol", "observed_at").agg(F.max_by("price_usd", "load_date").alias("price_usd"))
     assert latest.exceptAll(dedup_ticks(ticks).select("symbol", "observed_at", "price_usd")).count() == 0
+
+
+def test_published_history_equals_a_replay_of_every_day(spark, data_root, tmp_path):
+    ticks = spark.read.parquet(f"{data_root}/odd/price_ticks.parquet").where("ingested_at < '2024-01-20'")
+    pdf = ticks.selectExpr("trim(BOTH ' \t\n\r' FROM lower(symbol)) symbol", "observed_at", "price_usd", "tick_id", "ingested_at").toPandas()
+    arrivals = [t.to_pydatetime() for t in pdf["ingested_at"]]
+    pdf = pdf[pdf["symbol"].notna() & (pdf["symbol"] != "") & pdf["observed_at"].notna() & (pdf["price_usd"] >= 0)]
+    pdf = pdf.sort_values(["ingested_at", "price_usd", "tick_id"])
+    newest, expected = {}, set()
+    for time in load_times(arrivals):
+        known = pdf[(pdf["ingested_at"] <= time) & (pdf["observed_at"] < time.replace(hour=0))]
+        quotes = known.drop_duplicates(["symbol", "observed_at"], keep="last").sort_values("observed_at")
+        for pair, prices in quotes.groupby(["symbol", quotes["observed_at"].dt.date])["price_usd"]:
+            figures = (prices.iloc[0], prices.max(), prices.min(), prices.iloc[-1], len(prices))
+            if newest.get(pair) != figures:
+                expected.add((*pair, time, *figures, pair in newest))
+                newest[pair] = figures
+    columns = ["symbol", "day", "load_date", *daily_loads.FIGURES, "restated"]
+    for root, ends in (("once", [None]), ("often", ["2024-01-05 13:00:00", "2024-01-05 13:00:00", "2024-01-12 20:00:00", None, None])):
+        for run, end in enumerate(ends):
+            until = None if end is None else utc_timestamp(end)
+            log = daily_loads.run_history_loads(ticks, f"{tmp_path}/{root}", f"{tmp_path}/{root}{run}", until)
+        rows = log.select(*columns).collect()
+        assert len(rows) == len(expected) and {tuple(r) for r in rows} == expected
+        history = spark.read.parquet(f"{tmp_path}/{root}/history").select("symbol", "day", *daily_loads.FIGURES).collect()
+        assert {tuple(r)[:2]: tuple(r)[2:] for r in history} == newest

@@ -55,3 +55,15 @@ def test_rolling_volume_with_small_buckets(spark, series, bucket_micros):
         "symbol", "observed_at", F.count(F.lit(1)).over(w).alias("quotes_24h"), F.sum("volume_usd").over(w).alias("volume_24h")
     ).toPandas()
     assert_same(got, expected, ["symbol", "observed_at"], rel=1e-9, abs_tol=1e-6)
+
+
+def test_rolling_volume_keeps_tiny_and_huge_volumes(spark):
+    """Made-up volumes: a huge one leaves the window before a tiny one enters it."""
+    rows = [(0, 1e30), (1, None), (23, 2.0), (24, 1e-12), (47, None), (48, None), (72, None)]
+    quotes = spark.createDataFrame(rows, "h int, volume_usd double").selectExpr(
+        "'a' symbol", "timestamp_seconds(1704067200 + h * 3600) observed_at", "volume_usd", "h"
+    )
+    from pricevault.operators.analytics import rolling_24h_volume
+
+    got = [tuple(r)[2:] for r in rolling_24h_volume(quotes).orderBy("observed_at").collect()]
+    assert got == [(1, 1e30), (2, 1e30), (3, 1e30), (3, 2.0 + 1e-12), (2, 1e-12), (2, None), (1, None)]
