@@ -128,7 +128,9 @@ def test_repeated_words_of_a_very_long_text(spark):
     assert (row["n_words"], row["n_repeat_words"]) == (1_300_000, 1_000_000)
 
 
-def test_repeated_passages(docs, texts):
+@pytest.mark.parametrize("most", [substring_dedup.MAX_GROUP, 0])  # with 0, all groups are resolved by counting hashes
+def test_repeated_passages(docs, texts, monkeypatch, most):
+    monkeypatch.setattr(substring_dedup, "MAX_GROUP", most)
     raw = [(t or "").encode() for t in texts]
     counts = Counter(t[k : k + 400] for t in raw for k in range(len(t) - 399))
     got = by_id(substring_dedup.remove_repeated_passages(docs))
@@ -139,6 +141,7 @@ def test_repeated_passages(docs, texts):
                 gone[k : k + 400] = True
         assert bytes(got[i]["kept"]) == np.frombuffer(t, np.uint8)[~gone].tobytes()
         assert got[i]["n_removed"] == gone.sum()
+        assert got[i]["n_spans"] == (gone & ~np.roll(np.append(gone, False), 1)[:-1]).sum()
 
 
 def test_rule_figures(docs, texts):
