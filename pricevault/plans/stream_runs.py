@@ -58,6 +58,13 @@ def stream_latest_prices(spark: SparkSession, base: str) -> DataFrame:
     return VersionedDataset(spark, f"{ws}/latest").read().select("symbol", "price_usd", "observed_at")
 
 
+def stream_silence_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """One alert for each time that a coin of the feed was silent for more than an hour."""
+    ws = new_workspace(spark, "stream_silence_alerts")
+    _finish(SJ.start_silence_alerts(_stream(spark, base, "price_ticks"), f"{ws}/alerts", f"{ws}/state", f"{ws}/checkpoint"))
+    return spark.read.parquet(f"{ws}/alerts")
+
+
 def stream_hourly_ohlc(spark: SparkSession, base: str) -> DataFrame:
     """Hourly bars maintained from the feed read as a stream, including late ticks."""
     ws = new_workspace(spark, "stream_hourly_ohlc")

@@ -10,7 +10,7 @@ processed once across restarts.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +23,7 @@ from pricevault.plans.store import VaultStore
 from pricevault.sinks.files import (
     VersionedDataset,
     append_parquet,
+    only_new,
     overwrite_parquet,
     read_if_exists,
     replace_partitions,
@@ -33,6 +34,8 @@ def hour_index(ts: Column) -> Column:
     return bucket_index(ts, MICROS_PER_HOUR)
 
 
+#: Ticks that arrive later than this after their observation are not live.
+LATE_S = 3600
 TICK_COLUMNS = ("tick_id", "symbol", "observed_at", "price_usd", "volume_usd", "source", "ingested_at")
 
 
@@ -67,7 +70,7 @@ def start_dedup_ticks(ticks: DataFrame, target: str, checkpoint: str, available_
 
 
 def start_late_tick_quarantine(
-    ticks: DataFrame, main: str, quarantine: str, checkpoint: str, max_lateness_s: int = 3600, available_now: bool = True
+    ticks: DataFrame, main: str, quarantine: str, checkpoint: str, max_lateness_s: int = LATE_S, available_now: bool = True
 ) -> StreamingQuery:
     """Route ticks arriving more than ``max_lateness_s`` late, or without a time, to quarantine.
 
@@ -114,6 +117,55 @@ def start_latest_prices(ticks: DataFrame, target: str, checkpoint: str, availabl
     return writer.start()
 
 
+def silences(signs: DataFrame, clock: Column, max_silence_s: int) -> DataFrame:
+    """``symbol, silent_since`` of every silence that ``clock`` has seen last longer than ``max_silence_s``.
+
+    ``signs`` has ``symbol, first_at, last_at``: the first and last sign of life of a
+    stretch without silences, such as a time bucket of that length.
+    """
+    limit = F.lit(max_silence_s * 1_000_000)
+    following = F.lead("first_at").over(Window.partitionBy("symbol").orderBy("first_at"))
+    over = F.unix_micros(F.coalesce("_next", clock)) - F.unix_micros("last_at") > limit
+    return signs.withColumn("_next", following).where(over).select("symbol", F.col("last_at").alias("silent_since"))
+
+
+def start_silence_alerts(
+    ticks: DataFrame, alerts: str, state: str, checkpoint: str, max_silence_s: int = 3600, available_now: bool = True
+) -> StreamingQuery:
+    """Raise one alert for each time that a coin of the live feed stays silent for more than ``max_silence_s``.
+
+    Usable ticks that arrive in time are signs of life. An alert is raised as soon
+    as any tick shows that the time is over, while the coin is still silent.
+    Micro-batches must come in order of arrival; within one, order does not
+    matter. State is each coin's last sign of life and the latest arrival. A
+    batch reads the state of the one before, so a replayed batch changes nothing.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        in_time = whole_seconds(F.col("ingested_at"), F.col("observed_at")) <= LATE_S
+        bucket = bucket_index(F.col("ingested_at"), max_silence_s * 1_000_000)
+        ends = [F.min("ingested_at").alias("first_at"), F.max("ingested_at").alias("last_at")]
+        signs = clean_ticks(batch).where(in_time).groupBy("symbol", bucket.alias("bucket")).agg(*ends).drop("bucket")
+        # The latest arrival of any tick is kept as that of a coin without a name.
+        signs = signs.unionByName(batch.agg(*ends).where("last_at IS NOT NULL").withColumn("symbol", F.lit("")))
+        before = read_if_exists(spark, f"{state}/{batch_id - 1}")
+        if before is not None:
+            signs = signs.unionByName(before)
+        overwrite_parquet(signs, f"{state}_signs/{batch_id}")
+        signs = spark.read.parquet(f"{state}_signs/{batch_id}")
+        clock = F.lit(signs.where("symbol = ''").agg(F.max(F.unix_micros("last_at"))).first()[0]).cast("long")
+        found = silences(signs.where("symbol <> ''"), F.timestamp_micros(clock), max_silence_s)
+        new = only_new(found, read_if_exists(spark, alerts), ["symbol", "silent_since"])
+        alert_at = F.timestamp_micros(F.unix_micros("silent_since") + max_silence_s * 1_000_000)
+        overwrite_parquet(new.withColumn("alert_at", alert_at), f"{state}_alerts/{batch_id}")
+        append_parquet(spark.read.parquet(f"{state}_alerts/{batch_id}"), alerts)
+        last = signs.groupBy("symbol").agg(F.max("last_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        overwrite_parquet(last, f"{state}/{batch_id}")
+
+    return _start(ticks, handle, checkpoint, available_now, "silence_alerts")
+
+
 def start_hourly_ohlc(
     ticks: DataFrame, quotes_store: str, bars: str, staging: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -257,6 +309,7 @@ __all__ = [
     "start_dedup_ticks",
     "start_late_tick_quarantine",
     "start_latest_prices",
+    "start_silence_alerts",
     "start_hourly_ohlc",
     "start_validate_snapshots",
     "start_ticker_prices",
