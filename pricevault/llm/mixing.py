@@ -4,7 +4,9 @@ A budget of tokens flows down a tree, such as domain, language, source. Each
 node shares its budget among its children by weight. A child that can't use
 its share, even when repeated for the allowed number of epochs, takes what it
 has, and its brothers share the rest by weight; only what a whole subtree
-can't use goes back to the level above. A leaf then gives whole epochs and, of
+can't use goes back to the level above. Where each document has to occur at
+least so many times, a child with too small a share gets more, at its
+brothers' cost. A leaf then gives whole epochs and, of
 one more epoch in a seeded order, the prefix that fills its budget.
 """
 
@@ -34,29 +36,51 @@ def _weight(level: str, weights: dict[str, dict[str, float]]) -> Column:
     return chosen
 
 
-def leaf_budgets(supply: DataFrame, levels: list[str], weights: dict, total: float, max_epochs: float) -> DataFrame:
-    """Share ``total`` tokens among leaves; ``supply`` has the levels and ``tokens`` of each leaf."""
-    level_budgets = None
+def _fill(nodes: DataFrame, above: list[str]) -> DataFrame:
+    """``given`` tokens of each family, shared among brothers by weight ``w`` within their bounds ``least`` and ``most``.
+
+    All brothers get the same number of tokens for their weight, but for those
+    at a bound. That rate is found from the rates at which brothers leave
+    their lower bound or reach their upper one, between which the family's sum
+    grows evenly.
+    """
+    family = Window.partitionBy(*above)
+    steps = "inline(array(named_struct('rate', least / w, 'fixed', -least, 'slope', w, 'once', true), named_struct('rate', most / w, 'fixed', most, 'slope', -w, 'once', false)))"
+    sums = nodes.withColumns({"floor": F.sum("least").over(family), "all_w": F.sum("w").over(family)})
+    so_far = family.orderBy("rate")
+    steps = sums.select("*", F.expr(steps)).withColumns(
+        {"fixed": F.col("floor") + F.sum("fixed").over(so_far), "slope": F.sum("slope").over(so_far)}
+    )
+    reached = F.when(F.col("fixed") + F.col("slope") * F.col("rate") <= F.col("given"), F.col("rate"))
+    growing = F.col("slope") > 1e-9 * F.col("all_w")
+    exact = F.when(growing, (F.col("given") - F.col("fixed")) / F.col("slope")).otherwise(F.col("rate"))
+    rate = F.coalesce(F.max_by(exact, reached).over(family), F.lit(0.0))
+    filled = steps.withColumn("given", F.greatest("least", F.least("most", rate * F.col("w"))))
+    return filled.filter("once").withColumn("wanted", F.col("wanted") * F.col("w") / F.col("all_w"))
+
+
+def leaf_budgets(supply: DataFrame, levels: list[str], weights: dict, sizes: list[float], max_epochs: float, min_epochs: float = 0.0) -> DataFrame:
+    """The ``budget`` of each leaf, and ``wanted``, its part of the mix by weights alone.
+
+    ``supply`` has the levels and ``tokens`` of each leaf. ``sizes`` are sizes
+    of the mix as parts of all tokens; the one whose mix comes closest to the
+    weights is taken, of equal ones the first.
+    """
+    tried = supply.withColumn("_size", F.explode(F.array(*[F.lit(float(s)) for s in sizes])))
+    total = F.sum("tokens").over(Window.partitionBy("_size")) * F.col("_size")
+    budgets = tried.select("_size", total.alias("given"), F.lit(1.0).alias("wanted")).distinct()
     for depth, level in enumerate(levels, 1):
-        path, above = levels[:depth], levels[: depth - 1]
-        nodes = supply.groupBy(*path).agg((F.sum("tokens") * max_epochs).alias("most")).withColumn("w", _weight(level, weights))
-        if level_budgets is None:
-            whole = Window.partitionBy()
-            nodes = nodes.withColumn("given", F.least(F.lit(float(total)), F.sum("most").over(whole)))
-        else:
-            nodes = nodes.join(level_budgets, above)
-        # Brothers fill up in order of what they have for their weight.
-        family = Window.partitionBy(*above)
-        ordered = family.orderBy(F.col("most") / F.col("w"), level)
-        filled = F.coalesce(F.sum("most").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-        waiting = F.sum("w").over(ordered.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-        short = F.col("filled") + F.col("most") / F.col("w") * F.col("waiting") <= F.col("given")
-        nodes = nodes.withColumns({"filled": filled, "waiting": waiting}).withColumn("short", short)
-        used = F.sum(F.when(F.col("short"), F.col("most")).otherwise(0.0)).over(family)
-        open_weight = F.sum(F.when(~F.col("short"), F.col("w"))).over(family)
-        share = F.when(F.col("short"), F.col("most")).otherwise((F.col("given") - used) * F.col("w") / open_weight)
-        level_budgets = nodes.select(*path, F.least(share, F.col("most")).alias("given"))
-    return level_budgets.withColumnRenamed("given", "budget")
+        path, above = ["_size", *levels[:depth]], ["_size", *levels[: depth - 1]]
+        tokens = F.sum("tokens")
+        nodes = tried.groupBy(*path).agg((tokens * float(min_epochs)).alias("least"), (tokens * float(max_epochs)).alias("most"))
+        budgets = _fill(nodes.withColumn("w", _weight(level, weights)).join(budgets, above), above).select(*path, "given", "wanted")
+    budgets = stored(budgets.withColumnRenamed("given", "budget"), "leaf-shares")
+    if len(sizes) > 1:
+        part = F.col("budget") / F.sum("budget").over(Window.partitionBy("_size"))
+        missed = budgets.withColumn("missed", F.abs(part - F.col("wanted"))).groupBy("_size").agg(F.round(F.sum("missed"), 9).alias("missed"))
+        best = missed.orderBy("missed", "_size").select("_size").first()
+        budgets = budgets.filter(F.col("_size") == (best["_size"] if best else 0.0))
+    return budgets.drop("_size")
 
 
 def whole_budget(supply: DataFrame, levels: list[str], weights: dict, max_epochs: float) -> float:
@@ -76,16 +100,18 @@ def choose_documents(
     docs: DataFrame,
     levels: list[str],
     weights: dict[str, dict[str, float]],
-    share: float | None,
+    share: float | list[float] | None,
     max_epochs: float = 1.0,
     tokens: str = "n_tokens",
     seed: int = 0,
+    min_epochs: float = 0.0,
 ) -> DataFrame:
     """The chosen documents with ``copies``, how many epochs each takes part in.
 
-    ``share`` is the budget as a part of all tokens; None takes the least
-    budget at which no document is left out. ``weights`` maps a level
-    to the weights (above 0) of its values; others weigh 1. Null in a level is
+    ``share`` is the budget as a part of all tokens; of several, the one whose
+    mix comes closest to the weights is taken, and None takes the least budget
+    at which no document is left out. With ``min_epochs`` of 1, none is left
+    out at any budget from 1 on. ``weights`` maps a level to the weights (above 0) of its values; others weigh 1. Null in a level is
     a value of its own. Documents without tokens are in every whole epoch and
     in a prefix that reaches them. Rows alike in doc_id are chosen together.
     All columns are kept; a column named ``copies`` is replaced.
@@ -100,10 +126,9 @@ def choose_documents(
     supply = sums.groupBy(*own).agg(F.sum("tokens").alias("tokens"))
     named = {f"_{k}": v for k, v in weights.items()}
     if share is None:
-        total = whole_budget(supply, own, named, max_epochs)
-    else:
-        total = (supply.agg(F.sum("tokens").alias("t")).first()["t"] or 0) * share
-    budgets = leaf_budgets(supply, own, named, total, max_epochs)
+        share = whole_budget(supply, own, named, max_epochs) / (supply.agg(F.sum("tokens").alias("t")).first()["t"] or 1)
+    sizes = share if isinstance(share, list) else [share]
+    budgets = leaf_budgets(supply, own, named, sizes, max_epochs, min_epochs).drop("wanted")
     whole = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(1).alias("_whole")
     leaves = stored(supply.join(budgets, own).select(*own, whole, (F.col("budget") - F.col("tokens") * F.col("_whole")).alias("_rest")), "leaf-budgets")
     few = leaves.count() <= MAX_BROADCAST_LEAVES
