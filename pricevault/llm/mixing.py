@@ -83,24 +83,11 @@ def leaf_budgets(supply: DataFrame, levels: list[str], weights: dict, sizes: lis
     return budgets.drop("_size")
 
 
-def whole_budget(supply: DataFrame, levels: list[str], weights: dict, max_epochs: float) -> float:
-    """The least number of tokens to share at which every leaf of ``supply`` gives all it has."""
-    nodes = supply.select(*levels, F.col("tokens").cast("double").alias("need"), (F.col("tokens") * max_epochs).alias("most"))
-    for depth in range(len(levels), 0, -1):
-        above = levels[: depth - 1]
-        nodes = nodes.withColumn("w", _weight(levels[depth - 1], weights))
-        # What the neediest child gets for its weight, its brothers get too, as far as they can use it.
-        nodes = nodes.withColumn("rate", F.max(F.col("need") / F.col("w")).over(Window.partitionBy(*above)))
-        used = F.greatest("need", F.least("most", F.col("rate") * F.col("w")))
-        nodes = nodes.groupBy(*above).agg(F.sum(used).alias("need"), F.sum("most").alias("most"))
-    return nodes.first()["need"] or 0.0
-
-
 def choose_documents(
     docs: DataFrame,
     levels: list[str],
     weights: dict[str, dict[str, float]],
-    share: float | list[float] | None,
+    share: float | list[float],
     max_epochs: float = 1.0,
     tokens: str = "n_tokens",
     seed: int = 0,
@@ -109,11 +96,11 @@ def choose_documents(
     """The chosen documents with ``copies``, how many epochs each takes part in.
 
     ``share`` is the budget as a part of all tokens; of several, the one whose
-    mix comes closest to the weights is taken, and None takes the least budget
-    at which no document is left out. With ``min_epochs`` of 1, none is left
-    out at any budget from 1 on. ``weights`` maps a level to the weights (above 0) of its values; others weigh 1. Null in a level is
-    a value of its own. Documents without tokens are in every whole epoch and
-    in a prefix that reaches them. Rows alike in doc_id are chosen together.
+    mix comes closest to the weights is taken. With ``min_epochs`` of 1, no
+    document is left out. ``weights`` maps a level to the weights (above 0) of
+    its values; others weigh 1. Null in a level is a value of its own.
+    Documents without tokens are in every whole epoch and in a prefix that
+    reaches them. Rows alike in doc_id are chosen together.
     All columns are kept; a column named ``copies`` is replaced.
     """
     names = [n for n in docs.columns if n != "copies"]
@@ -125,8 +112,6 @@ def choose_documents(
     sums = stored(rows.groupBy(*own, bucket).agg(F.sum("_n").alias("tokens")), "bucket-tokens")
     supply = sums.groupBy(*own).agg(F.sum("tokens").alias("tokens"))
     named = {f"_{k}": v for k, v in weights.items()}
-    if share is None:
-        share = whole_budget(supply, own, named, max_epochs) / (supply.agg(F.sum("tokens").alias("t")).first()["t"] or 1)
     sizes = share if isinstance(share, list) else [share]
     budgets = leaf_budgets(supply, own, named, sizes, max_epochs, min_epochs).drop("wanted")
     whole = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(1).alias("_whole")
