@@ -79,7 +79,7 @@ def run_vault_loads(files: DataFrame, root: str, staging: str, until: Column | N
     store.append_hub(spark.read.parquet(f"{staging}/hub"))
     store.append_satellite(spark.read.parquet(f"{staging}/satellite"))
     rejects = staged.where("reason IS NOT NULL").drop("price_usd").withColumn("load_day", utc_date(F.col("load_date")))
-    replace_partitions(rejects.hint("rebalance", "load_day"), store.quarantine, ("load_day",))
+    replace_partitions(rejects, store.quarantine, ("load_day",))
     latest = publish_gold(spark, store)
     log.complete(due.select("load_date"))
     return latest
@@ -123,7 +123,7 @@ def run_correction_loads(ticks: DataFrame, root: str, staging: str, until: Colum
     new = versions.select(business_key(F.col("symbol")).alias(vault.KEY), *pair, "load_date", "price_usd", "obs_date")
     overwrite_parquet(new, f"{staging}/versions")
     fresh = spark.read.schema(new.schema).parquet(f"{staging}/versions")
-    append_parquet(fresh.hint("rebalance", "obs_date"), satellite, partition_by=("obs_date",))
+    append_parquet(fresh, satellite, partition_by=("obs_date",))
     log.complete(due.select("load_date"))
     return spark.read.schema(f"{VERSION_SCHEMA}, obs_date date").parquet(satellite).drop("obs_date")
 
@@ -185,9 +185,9 @@ def _publish_history(arrived: DataFrame, root: str, staging: str, last: int | No
     changed = figures.withColumn("_before", before).where(~F.col("known") & ~F.struct(*FIGURES).eqNullSafe(F.col("_before")))
     rows = changed.select("symbol", "load_date", *FIGURES, F.col("_before").isNotNull().alias("restated"), "day")
     overwrite_parquet(rows, f"{staging}/publications")
-    append_parquet(spark.read.schema(rows.schema).parquet(f"{staging}/publications").hint("rebalance", "day"), log, partition_by=("day",))
+    append_parquet(spark.read.schema(rows.schema).parquet(f"{staging}/publications"), log, partition_by=("day",))
 
     newest = F.max(F.struct("load_date", *FIGURES)).alias("newest")
     current = spark.read.schema(PUBLICATION_SCHEMA).parquet(log).join(F.broadcast(touched.select("day").distinct()), "day", "left_semi")
     history = current.groupBy("symbol", "day").agg(newest).select("symbol", "newest.*", "day")
-    replace_partitions(history.hint("rebalance", "day"), f"{root}/history", ("day",))
+    replace_partitions(history, f"{root}/history", ("day",))

@@ -48,9 +48,17 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet", schema=
         raise
 
 
+def _by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows dealt by their partition values, so that tasks don't each write a file for every value.
+
+    Spark splits a large value among tasks and joins small ones at run time.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a Parquet dataset (hub rebuilds, gold, staging folders)."""
-    writer = df.write.mode("overwrite")
+    writer = _by_partition(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -58,7 +66,7 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()
 
 def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to a Parquet dataset, creating it on first use; keeps duplicates."""
-    writer = df.write.mode("append")
+    writer = _by_partition(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -67,7 +75,8 @@ def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic overwrite)."""
     (
-        df.write.mode("overwrite")
+        _by_partition(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -86,7 +95,8 @@ def only_new(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str]) ->
 
 def write_json_lines(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "append") -> None:
     """Write JSON Lines with UTC time stamps to the microsecond, optionally partitioned."""
-    writer = df.write.mode(mode).option("timeZone", "UTC").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    writer = _by_partition(df, partition_by).write.mode(mode)
+    writer = writer.option("timeZone", "UTC").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)

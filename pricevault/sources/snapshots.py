@@ -12,6 +12,8 @@ from pricevault.functions.capture import capture_time, file_key, store_of
 
 LOCAL_STORE = "bronze"
 MIRROR_STORE = "raw_data"
+#: Up to this many file keys (some 60 bytes each) are broadcast; beyond it the join shuffles.
+MAX_BROADCAST_KEYS = 500_000
 
 
 def with_path_parts(files: DataFrame) -> DataFrame:
@@ -28,9 +30,9 @@ def with_path_parts(files: DataFrame) -> DataFrame:
 def preferred_copies(files: DataFrame) -> DataFrame:
     """One stored copy per file key: the bronze copy, else the mirror copy.
 
-    Bronze rows pass through without a shuffle; only mirror rows are checked
-    against the bronze keys with an anti join, which reads the key column of
-    bronze alone. Paths under other stores are ignored.
+    The few file keys that only the mirror has are found from paths alone;
+    then their documents are fetched, so no other document is shuffled. Paths
+    under other stores are ignored.
     """
     return prefer_local(with_path_parts(files))
 
@@ -39,9 +41,10 @@ def prefer_local(parts: DataFrame) -> DataFrame:
     """Like :func:`preferred_copies`, for rows that have ``store`` and ``file_key`` already."""
     local = parts.where(F.col("store") == LOCAL_STORE)
     mirror = parts.where(F.col("store") == MIRROR_STORE)
-    local_keys = local.select("file_key")
-    mirror_only = mirror.join(local_keys, "file_key", "left_anti")
-    return local.unionByName(mirror_only)
+    missing = mirror.select("file_key").join(local.select("file_key"), "file_key", "left_anti").distinct()
+    if missing.count() <= MAX_BROADCAST_KEYS:
+        missing = F.broadcast(missing)
+    return local.unionByName(mirror.join(missing, "file_key", "left_semi").select(parts.columns))
 
 
 def read_snapshot_folder(spark, glob: str, store_root: str | None = None) -> DataFrame:

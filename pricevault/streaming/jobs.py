@@ -189,7 +189,7 @@ def start_hourly_ohlc(
             .withColumn("obs_hour", hour_index(F.col("observed_at")))
             .withColumn("obs_date", utc_date(F.col("observed_at")))
         )
-        overwrite_parquet(cleaned.hint("rebalance", "obs_date"), f"{quotes_store}/batch={batch_id}", partition_by=("obs_date",))
+        overwrite_parquet(cleaned, f"{quotes_store}/batch={batch_id}", partition_by=("obs_date",))
         written = spark.read.schema(cleaned.schema).parquet(f"{quotes_store}/batch={batch_id}")
         if written.isEmpty():  # no usable tick, so no bar changes
             return
@@ -257,7 +257,7 @@ def start_ticker_prices(
             "store", "file_key", "observed_at", "_entries", utc_date(F.col("observed_at")).alias("obs_date")
         )
         own = f"{target}_files/batch={batch_id}"
-        overwrite_parquet(parsed.hint("rebalance", "obs_date"), own, partition_by=("obs_date",))
+        overwrite_parquet(parsed, own, partition_by=("obs_date",))
         dates = spark.read.schema(parsed.schema).parquet(own).select("obs_date").distinct()
         stored = spark.read.schema(parsed.schema).parquet(f"{target}_files")
         files = stored.join(F.broadcast(dates), stored["obs_date"].eqNullSafe(dates["obs_date"]), "left_semi")
@@ -268,7 +268,7 @@ def start_ticker_prices(
         rows = rows.unionByName(dates, allowMissingColumns=True)
         overwrite_parquet(rows, f"{target}_staging/{batch_id}")
         fresh = spark.read.parquet(f"{target}_staging/{batch_id}")
-        replace_partitions(fresh.hint("rebalance", "obs_date"), target, ("obs_date",))
+        replace_partitions(fresh, target, ("obs_date",))
 
     return _start(files, handle, checkpoint, available_now, "ticker_prices")
 
