@@ -223,16 +223,18 @@ def start_validate_snapshots(
     """Validate each arriving file on its own; quotes and rejects go to separate sinks.
 
     Every batch writes its own folder in each sink, so a replayed batch
-    replaces its earlier output instead of adding to it.
+    replaces its earlier output instead of adding to it. Each sink parses the
+    files anew: kept entries would each hold a copy of their whole file.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        entries = parse_entries(with_path_parts(batch)).persist()
+        files = with_entry_array(with_path_parts(batch))
         cols = ["path", "observed_at", "symbol", "price_usd", "reason"]
-        overwrite_parquet(entries.where(F.col("reason").isNull()).select(*cols), f"{quotes_sink}/batch_id={batch_id}")
-        rejects = entries.where(F.col("reason").isNotNull()).select(*cols, F.col("content").alias("payload"))
-        overwrite_parquet(rejects, f"{rejects_sink}/batch_id={batch_id}")
-        entries.unpersist()
+        quotes = F.filter("_entries", lambda e: e["reason"].isNull())
+        overwrite_parquet(files.select("path", "observed_at", F.inline(quotes)).select(*cols), f"{quotes_sink}/batch_id={batch_id}")
+        rejected = F.filter("_entries", lambda e: e["reason"].isNotNull())
+        rejects = files.select("path", "observed_at", F.col("content").alias("payload"), F.inline(rejected))
+        overwrite_parquet(rejects.select(*cols, "payload"), f"{rejects_sink}/batch_id={batch_id}")
 
     return _start(files, handle, checkpoint, available_now, "validate_snapshots")
 

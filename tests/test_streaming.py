@@ -110,6 +110,16 @@ def test_stream_validate_snapshots(spark, files):
     assert_same(got, expected, ["path", "symbol"])
 
 
+def test_validation_keeps_no_entries_in_memory(spark, files, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(type(files), "persist", lambda df, *level: kept.append(df.columns) or df)
+    files.limit(20).write.parquet(f"{tmp_path}/files")
+    stream = file_stream(spark, f"{tmp_path}/files", files.schema)
+    SJ.start_validate_snapshots(stream, f"{tmp_path}/q", f"{tmp_path}/r", f"{tmp_path}/ck").awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/q").count() > 0
+    assert kept == []
+
+
 def test_stream_ticker_prices_equals_batch(spark, data_root, files):
     coins = spark.read.parquet(f"{data_root}/odd/coins.parquet")
     ws = _run_in_two_stops(
