@@ -74,6 +74,16 @@ def test_inferred_columns_agree_with_validation(spark, tmp_path):
     assert prices == [9.0, None, 8.0]
 
 
+def test_wide_frame_is_not_held_in_memory(spark, tmp_path):
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    reshape.wide_lines(responses(spark, ['{"b":{"usd":1}}', '{"b":', "[]"])).write.text(f"{tmp_path}/lines")
+    wide = reshape.read_wide(spark, f"{tmp_path}/lines")
+    assert wide.where(F.col(reshape.CORRUPT).isNotNull()).count() == 2
+    assert wide.select("file_key").distinct().count() == 3
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) == held
+    assert "InMemoryRelation" not in wide._jdf.queryExecution().toString()
+
+
 def test_catch_up_loads_leave_no_missed_day(spark, data_root, tmp_path):
     base = f"{data_root}/odd"
     files = preferred_copies(spark.read.parquet(f"{base}/snapshot_files.parquet"))
