@@ -94,3 +94,19 @@ def test_catch_up_loads_leave_no_missed_day(spark, data_root, tmp_path):
     end = missed[3] + dt.timedelta(days=1)
     jobs.backfill_vault(spark, f"{tmp_path}/bronze", store, f"{tmp_path}/load", str(missed[0]), str(end), F.current_timestamp())
     assert sorted(r["day"] for r in vault.missed_load_days(quotes, store.read_satellite(spark)).collect()) == missed[4:]
+
+
+def test_column_profile_reads_wide_tables_in_parts(spark, tmp_path):
+    ids = [f"c{k}" for k in range(200)]
+    rows = spark.range(3).select(
+        F.col("id").cast("string").alias("file_key"),
+        F.timestamp_seconds(F.when(F.col("id") > 0, F.col("id"))).alias("observed_at"),
+        *[F.struct(F.when(F.col("id") >= k % 4, F.lit(1.0)).alias("usd")).alias(i) for k, i in enumerate(ids)],
+        F.current_timestamp().alias("processed_at"),
+    )
+    rows.write.parquet(f"{tmp_path}/silver")
+    profile = reshape.column_profile(spark.read.parquet(f"{tmp_path}/silver"))
+    first, last = dt.datetime(1970, 1, 1, 0, 0, 1), dt.datetime(1970, 1, 1, 0, 0, 2)
+    kinds = [(3, 0, first, last), (2, 1, first, last), (1, 2, last, last), (0, 3, None, None)]
+    assert {tuple(r) for r in profile.collect()} == {(i, *kinds[k % 4]) for k, i in enumerate(ids)}
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
