@@ -66,6 +66,20 @@ def test_odd_responses_change_no_silver_column(spark, tmp_path):
     assert got == {("b", 1, 2, first, first), ("file_key", 1, 2, first, first), ("a.`b`", 1, 2, last, last), ("status", 0, 3, None, None)}
 
 
+def test_silver_columns_come_from_the_reader(spark, tmp_path):
+    # Made-up ids: two have names that the table or the reader would take, one has no price.
+    texts = ['{"_corrupt_record":{"usd":0.1},"Ü\\n\\"}":{"usd":1e-9}}', '{"processed_at":{"usd":null},"c":{"usd":12345678.9}}', "{}"]
+    table, at = f"{new_namespace(spark, 'silver_test')}.prices", dt.datetime(2024, 5, 6, 7, 8, 9, 123456)
+    silver = jobs.bronze_to_silver(responses(spark, texts), table, f"{tmp_path}/s", utc_timestamp(str(at)))
+    assert silver.columns == ["file_key", "observed_at", "_corrupt_record", "c", "processed_at", 'ü\n"}', "processed_at_"]
+    day = [dt.datetime(2024, 1, k) for k in (1, 2, 3)]
+    got = [tuple(r)[1:] for r in silver.orderBy("observed_at").collect()]
+    assert got == [(day[0], (0.1,), None, None, (1e-9,), at), (day[1], None, (12345678.9,), (None,), None, at), (day[2], None, None, None, None, at)]
+    wide = reshape.price_columns(spark.read.parquet(f"{tmp_path}/s"), f"{tmp_path}/lines", F.current_timestamp())
+    plan = wide._jdf.queryExecution().optimizedPlan().toString()
+    assert "Project" not in plan  # thousands of ids would need as many expressions
+
+
 def test_inferred_columns_agree_with_validation(spark, tmp_path):
     texts = ['{"b":{"usd":1},"B":{"usd":9}}', '[{"b":{"usd":2}}]', '{"b":"{\\"usd\\":5}","c":7}', '{"b":{"usd":"8"}}']
     reshape.wide_lines(responses(spark, texts)).write.text(f"{tmp_path}/lines")
