@@ -245,3 +245,19 @@ def test_empty_tables(docs):
     assert text_model.classify_quality(none, labels).count() == 0
     assert mixing.choose_documents(none.withColumn("n_tokens", mixing.word_count()), ["lang"], {}, 1.0).count() == 0
     assert token_files.encode_words("", pa.array([], pa.string()))[0].size == 0
+
+
+def test_words_are_encoded_once_for_all_batches(monkeypatch):
+    definition, asked = tokenizer("word_bpe_49k.json"), []
+    for name in ("_single_words", "_joined_words"):
+        encode = getattr(token_files, name)
+        monkeypatch.setattr(token_files, name, lambda d, words, encode=encode: asked.extend(words) or encode(d, words))
+    token_files._known_words.cache_clear()
+    batches = [pa.array(["One two, two x-ray", None, "three"]), pa.array(["two THREE four", "x-ray"]), pa.array(["four one"])]
+    alone = [[token_files.tokenizer(definition).encode(t or "", add_special_tokens=False).ids for t in b.to_pylist()] for b in batches]
+    for most, repeated in ((1_000_000, False), (2, True)):  # the second time all words are forgotten before each batch
+        monkeypatch.setattr(token_files, "KEPT_WORDS", most)
+        for batch, expected in zip(batches, alone, strict=True):
+            ids, sizes = token_files.encode_words(definition, batch)
+            assert ids.tolist() == sum(expected, []) and sizes.tolist() == [len(x) for x in expected]
+        assert (len(asked) > len(set(asked))) == repeated
