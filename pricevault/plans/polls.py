@@ -16,6 +16,9 @@ from pricevault.workers import ship_package
 #: Answers requests: takes polled_at, batch and ids, and returns polled_at, batch and payload.
 PriceService = Callable[[DataFrame], DataFrame]
 
+#: Each task asks about this many requests, however many polls are due at once.
+REQUESTS_PER_TASK = 500
+
 
 def http_service(url: str, currencies: Sequence[str] = ("usd",), timeout_s: float = 30.0) -> PriceService:
     """The price service behind ``url``. An error response fails the task, and so the poll."""
@@ -42,6 +45,19 @@ def request_batches(ids: DataFrame, size: int = 250) -> DataFrame:
     return known.groupBy(batch.alias("batch")).agg(F.sort_array(F.collect_list("id")).alias("ids"))
 
 
+def due_requests(ids: DataFrame, polls: DataFrame, size: int = 250) -> DataFrame:
+    """Every batch of ids at every time in ``polls``: ``polled_at, batch, ids``, dealt evenly to tasks.
+
+    A batch is sent to other tasks once for each day of polls, not for each
+    poll. Spark would leave these few small rows, and so all requests, to one task.
+    """
+    batches = request_batches(ids, size)
+    tasks = max(1, -(-batches.count() * polls.count() // REQUESTS_PER_TASK))
+    days = polls.groupBy(F.date_trunc("day", "polled_at")).agg(F.collect_set("polled_at").alias("times"))
+    dealt = batches.join(F.broadcast(days.select("times")), F.lit(True)).repartition(tasks)
+    return dealt.select(F.explode("times").alias("polled_at"), "batch", "ids")
+
+
 def land_polls(polls: DataFrame, ids: DataFrame, service: PriceService, bronze: str, mirror: str, staging: str, batch_size: int = 250) -> None:
     """Ask for the prices of all ``ids`` at each time in ``polls`` (column ``polled_at``) and land the answers unchanged.
 
@@ -54,8 +70,8 @@ def land_polls(polls: DataFrame, ids: DataFrame, service: PriceService, bronze:
     landed = read_if_exists(spark, bronze, "json", "observed_at timestamp, capture_date date")
     if landed is not None:
         polls = polls.join(landed.select(F.col("observed_at").alias("polled_at")), "polled_at", "left_anti")
-    # Each poll asks for every batch of ids.
-    requests = request_batches(ids, batch_size).join(F.broadcast(polls.distinct()), F.lit(True))
+    overwrite_parquet(polls, f"{staging}/due")
+    requests = due_requests(ids, spark.read.parquet(f"{staging}/due"), batch_size)
     name = F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("polled_at").cast("timestamp_ntz")), "yyyyMMdd_HHmmss")
     answers = service(requests).select(
         F.format_string("shard=%05d/crypto_data_%s.json", "batch", name).alias("file_key"),

@@ -80,3 +80,20 @@ def test_stream_goes_on_after_errors_and_restarts(spark, ids, tmp_path):
     run(service, "2024-01-05 18:00:00")
     assert prices(spark, places[0]) == expected(ids, [TIME + dt.timedelta(hours=h) for h in range(7)])
     assert read_bronze(spark, places[0]).count() == 7
+
+
+def test_requests_of_many_polls_are_spread_over_tasks(spark, ids, tmp_path):
+    shares = []
+
+    def counting(requests):
+        tasks = requests.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct("polled_at", "batch")).collect()
+        shares.extend((rows, different) for _, rows, different in tasks)
+        return service(requests)
+
+    hours = spark.range(80).select(F.timestamp_seconds(F.lit(1704456000) + F.col("id") * 3600).alias("polled_at"))
+    polls.land_polls(hours, ids, counting, *[f"{tmp_path}/{p}" for p in ("bronze", "mirror", "staging")], 1)
+    total = sum(rows for rows, _ in shares)
+    assert total == sum(different for _, different in shares) == 80 * polls.request_batches(ids, 1).count()
+    assert max(rows for rows, _ in shares) < total / 2
+    times = [TIME + dt.timedelta(hours=h) for h in range(80)]
+    assert prices(spark, f"{tmp_path}/bronze") == expected(ids, times)

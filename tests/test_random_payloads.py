@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from pricevault.functions.prices import plain_entries
 from pricevault.operators import reshape
-from pricevault.operators.validate import validate_snapshots
+from pricevault.operators.validate import parse_entries, validate_snapshots, with_entry_array
 from pricevault.sources.snapshots import preferred_copies
 from tests import brute_snapshots as B
 from tests.compare import assert_same
@@ -69,6 +70,23 @@ def test_validation_matches_rules(random_files):
     assert_same(got, expected, ["file_key", "symbol"])
 
 
+# Made-up responses: objects only, keys that coincide in lower case or in full, other values, text after the object.
+PLAIN = ['{"a": {"usd": 1.5}, "B": {"usd": "2"}, "c": {"eur": 1}, "d": {"usd": -1}, "e": null}', ' {"a":{"usd":1e-9,"usd":2}}\n']
+OTHER = [
+    '{"a": {"usd": 1}, "A": {"usd": 2}}', '{"a": {"usd": 1}, "a": {"usd": null}}', '{"a": {"usd": 1}, "b": 5}', '{"a": "{\\"usd\\": 1}"}',
+    '{"a": {"usd": 1}}, {"b": {"usd": 2}}', '{"a": {"usd": 1}} {}', '{"a": {"usd": 1}}] [{}', '{"a": {"usd": [1]}}', '{"a": {"usd": tru}}', "{}", "", None,
+]
+
+
+def test_plain_responses_give_the_rows_of_the_general_way(spark):
+    files = spark.createDataFrame(list(enumerate(PLAIN + OTHER)), "file int, content string")
+    plain = files.where(plain_entries(F.col("content")).isNotNull()).select("file").collect()
+    assert sorted(r["file"] for r in plain) == list(range(len(PLAIN)))
+    general = with_entry_array(files).select("file", F.inline("_entries"))
+    rows = parse_entries(files).select(general.columns)
+    assert rows.count() == general.count() and rows.exceptAll(general).isEmpty()
+
+
 def test_currencies_match_rules(random_files):
     df, pdf = random_files
     got = reshape.multi_currency_quotes(preferred_copies(df)).toPandas()
