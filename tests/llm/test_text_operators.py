@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from pricevault.llm import bpe, exact_dedup, mixing, ngram_join, personal_data, quality_rules, quoted_replies
 from pricevault.llm import substring_dedup, text_model, token_files
-from pricevault.llm.packed import text_bytes
+from pricevault.llm.packed import span_hashes, text_bytes
 from pricevault.llm.wavelet import WaveletMatrix
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -89,6 +90,33 @@ def test_wavelet_matrix_counts_and_finds():
     assert matrix.access(123) == ids[123] and matrix.rank(99) == 0
 
 
+@pytest.mark.parametrize("most", [0, 1, 255, 256, 65_535, 65_536, 2**32 - 1])
+def test_wavelet_matrix_keeps_ids_of_any_width(most):
+    ids = np.append(np.random.default_rng(2).integers(0, most, 1000, endpoint=True), most).astype(np.uint32)
+    read = WaveletMatrix.from_bytes(WaveletMatrix.of(ids).to_bytes()).to_ids()
+    assert read.dtype == np.uint32 and (read == ids).all()
+
+
+def test_wavelet_matrix_is_built_faster_than_by_indexing_with_bits():
+    ids = np.random.default_rng(3).integers(0, 1 << 16, 1_000_000).astype(np.uint32)
+    planes = [ids >> np.uint32(k) & np.uint32(1) != 0 for k in range(16)]
+
+    def seconds(work):
+        begin = time.process_time()
+        work()
+        return time.process_time() - begin
+
+    indexed = min(seconds(lambda: [(ids[~one], ids[one]) for one in planes]) for _ in range(4))
+    assert min(seconds(lambda: WaveletMatrix.of(ids)) for _ in range(4)) < 0.8 * indexed
+
+
+def test_equal_spans_have_equal_hashes_anywhere():
+    words = [f"word{i % 1000}".encode() for i in range(40_000)] + [b"x" * 200_000, b"", b"x" * 200_000, b"x" * 199_999]
+    ends = np.cumsum([len(w) + 1 for w in words]) - 1
+    hashes = span_hashes(np.frombuffer(b" ".join(words) + b" ", np.uint8), ends - [len(w) for w in words], ends).tolist()
+    assert len(set(hashes)) == len(set(zip(words, hashes, strict=True))) == len(set(words))
+
+
 def test_exact_groups(docs, texts):
     groups = {}
     for i, t in enumerate(texts):
@@ -261,3 +289,12 @@ def test_words_are_encoded_once_for_all_batches(monkeypatch):
             ids, sizes = token_files.encode_words(definition, batch)
             assert ids.tolist() == sum(expected, []) and sizes.tolist() == [len(x) for x in expected]
         assert (len(asked) > len(set(asked))) == repeated
+
+
+def test_words_end_at_blanks_stops_and_texts():
+    definition = tokenizer("word_bpe_49k.json")
+    odd = ["", " \t\n", "end", ".start", "One, two;three... it's U.S.A. 3.14", "É.é Ünï,x", "a", ",", "b ", None, "x\u00a0y\u0301. \u4e16\u754c!", "!?"]
+    for texts in (odd, [*odd, "Kept <|endoftext|> Case."], [" ", None]):
+        ids, sizes = token_files.encode_words(definition, pa.array(texts, pa.string()))
+        alone = [token_files.tokenizer(definition).encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert ids.tolist() == sum(alone, []) and sizes.tolist() == [len(x) for x in alone]
