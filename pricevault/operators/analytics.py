price_volatility: cut series into months instead of hours

Symptom: the query shuffled about eight times as many megabytes as its tick table holds.
Evidence: each coin's series was cut by the hour, and each hour borrowed the 24 quotes before it. Most coins have a quote or less an hour, so 2.4 million quotes became 33.5 million rows to shuffle and sort.
Fix: windows that reach back 24 quotes use buckets of 30 days. A busy coin still spreads over several tasks; at a quote a second a bucket holds at most 2.6 million quotes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2170 -> 723 s, shuffle 6.36 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 92 -> 24 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 7217 -> 3047 s, shuffle 25.97 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.67 GB, longest task 76 -> 34 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 1805 -> 715 s, shuffle 5.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 80 -> 24 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -12,7 +12,7 @@ of the period, not by the volume of data.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricevault.functions.timeutil import MICROS_PER_HOUR, utc_date, utc_hour
+from pricevault.functions.timeutil import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date, utc_hour
 from pricevault.operators.sequence import (
     BUCKET,
     CONTEXT,
@@ -25,6 +25,11 @@ from pricevault.operators.sequence import (
 SYM = ["symbol"]
 T = "observed_at"
 
+#: Bucket width for windows that reach back many quotes. Each bucket borrows that
+#: many rows, so in short buckets a quiet coin has far more borrowed rows than own
+#: ones. With a quote a second at most, a bucket holds up to 2.6 million quotes.
+LONG_BUCKET_MICROS = 30 * MICROS_PER_DAY
+
 
 def _ohlc(price: str = "price_usd", order: str = T) -> list[Column]:
     return [
@@ -87,7 +92,9 @@ def volume_change(quotes: DataFrame) -> DataFrame:
     return daily_volume(quotes).withColumn("change", F.col("volume") - F.lag("volume").over(w))
 
 
-def with_returns(quotes: DataFrame, window_rows: int = 1, cols: tuple = ()) -> DataFrame:
+def with_returns(
+    quotes: DataFrame, window_rows: int = 1, cols: tuple = (), bucket_micros: int = MICROS_PER_HOUR
+) -> DataFrame:
     """Per-quote ``prev_price``, ``change`` and ``ret`` with bucket context.
 
     Keeps ``window_rows - 1`` further context rows so that trailing row
@@ -95,7 +102,9 @@ def with_returns(quotes: DataFrame, window_rows: int = 1, cols: tuple = ()) -> D
     context rows; callers window over :func:`bucket_window` and finish
     with :func:`own_rows`.
     """
-    ctx = with_context(quotes, SYM, T, before=max(window_rows, 1), cols=("price_usd", *cols))
+    ctx = with_context(
+        quotes, SYM, T, before=max(window_rows, 1), cols=("price_usd", *cols), bucket_micros=bucket_micros
+    )
     w = bucket_window(SYM, T)
     prev = F.lag("price_usd").over(w)
     return (
@@ -116,7 +125,7 @@ def price_movement(quotes: DataFrame, n: int = 24) -> DataFrame:
 
 def price_volatility(quotes: DataFrame, n: int = 24) -> DataFrame:
     """Sample standard deviation of the last ``n`` quote-to-quote returns."""
-    frame = with_returns(quotes, window_rows=n)
+    frame = with_returns(quotes, window_rows=n, bucket_micros=LONG_BUCKET_MICROS)
     w = bucket_window(SYM, T).rowsBetween(-(n - 1), 0)
     return own_rows(frame.withColumn("volatility", F.stddev_samp("ret").over(w))).select("symbol", T, "volatility")
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pricevault.operators import analytics
 from pricevault.operators.sequence import CONTEXT, bucket_window, own_rows, with_context
 from tests.compare import assert_same
 
@@ -44,6 +45,43 @@ def test_context_windows_are_exact(spark, series, bucket_micros, before, after):
     assert_same(got, expected, ["symbol", "observed_at"], rel=1e-12, abs_tol=1e-9)
 
 
+LAST_24 = "OVER (PARTITION BY symbol ORDER BY observed_at ROWS 23 PRECEDING)"
+WHOLE_SERIES = {
+    "price_volatility": f"SELECT symbol, observed_at, stddev_samp(ret) {LAST_24} FROM {{returns}}",
+}
+
+
+@pytest.mark.parametrize("name", WHOLE_SERIES)
+def test_trailing_windows_borrow_few_rows_of_quiet_coins(spark, monkeypatch, name):
+    """A quote every two hours: the rows to sort stay close to the number of quotes."""
+    quotes = spark.range(1000).selectExpr(
+        "'quiet' symbol", "timestamp_seconds(1704067200 + id * 7200) observed_at", "double(id % 7) price_usd"
+    )
+    frames = []
+    monkeypatch.setattr(analytics, "own_rows", lambda df: frames.append(df) or own_rows(df))
+    assert getattr(analytics, name)(quotes).count() == 1000
+    assert frames[0].count() < 1200
+
+
+@pytest.mark.parametrize("name", WHOLE_SERIES)
+def test_trailing_windows_keep_odd_quotes(spark, name):
+    """Null ids, null and zero prices, a time before 1970 and gaps of months count as in a window over the whole series."""
+    rows = spark.range(600).selectExpr(
+        "element_at(array('a', 'b', null), int(id % 3) + 1) symbol",
+        "timestamp_seconds(id * id * 400 - 5000000) observed_at",
+        "CASE WHEN id % 11 = 0 THEN null WHEN id % 13 = 0 THEN 0D ELSE double(id * 37 % 101) END price_usd",
+    )
+    for quotes in (rows, rows.limit(0)):
+        returns = spark.sql(
+            "SELECT *, price_usd - last AS change, try_divide(price_usd - last, last) AS ret FROM "
+            "(SELECT *, lag(price_usd) OVER (PARTITION BY symbol ORDER BY observed_at) AS last FROM {quotes})",
+            quotes=quotes,
+        )
+        expected = spark.sql(WHOLE_SERIES[name], returns=returns).collect()
+        got = getattr(analytics, name)(quotes).collect()
+        assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, expected), key=repr)
+
+
 @pytest.mark.parametrize("bucket_micros", [60_000_000, 3_600_000_000])
 def test_rolling_volume_with_small_buckets(spark, series, bucket_micros):
     from pricevault.operators.analytics import rolling_24h_volume
