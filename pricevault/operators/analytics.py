price_movement: cut series into months instead of hours

Symptom: the query shuffled about eight times as many megabytes as its tick table holds.
Evidence: each hour of a coin borrowed the 23 quotes before it, though most coins have a quote or less an hour. So 2.4 million quotes became 32.4 million rows to shuffle and sort.
Fix: the trailing mean uses the buckets of 30 days that volatility has.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1786 -> 653 s, shuffle 6.22 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 78 -> 22 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 6100 -> 2633 s, shuffle 25.52 -> 9.96 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.67 GB, longest task 71 -> 28 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 1568 -> 683 s, shuffle 5.57 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 79 -> 22 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -116,7 +116,7 @@ def with_returns(
 
 def price_movement(quotes: DataFrame, n: int = 24) -> DataFrame:
     """Change and return against the previous quote, and a trailing mean of ``n`` quotes."""
-    frame = with_returns(quotes, window_rows=n - 1)
+    frame = with_returns(quotes, window_rows=n - 1, bucket_micros=LONG_BUCKET_MICROS)
     w = bucket_window(SYM, T).rowsBetween(-(n - 1), 0)
     return own_rows(frame.withColumn("moving_avg", F.avg("price_usd").over(w))).select(
         "symbol", T, "price_usd", "change", "ret", "moving_avg"

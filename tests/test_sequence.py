@@ -47,6 +47,7 @@ def test_context_windows_are_exact(spark, series, bucket_micros, before, after):
 
 LAST_24 = "OVER (PARTITION BY symbol ORDER BY observed_at ROWS 23 PRECEDING)"
 WHOLE_SERIES = {
+    "price_movement": f"SELECT symbol, observed_at, price_usd, change, ret, avg(price_usd) {LAST_24} FROM {{returns}}",
     "price_volatility": f"SELECT symbol, observed_at, stddev_samp(ret) {LAST_24} FROM {{returns}}",
 }
 
