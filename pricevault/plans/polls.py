@@ -79,8 +79,7 @@ def land_polls(polls: DataFrame, ids: DataFrame, service: PriceService, bronze:
         F.col("payload").alias("content"),
         F.current_timestamp().alias("landed_at"),
     )
-    overwrite_parquet(answers, f"{staging}/answers")
-    land_bronze(spark.read.schema(answers.schema).parquet(f"{staging}/answers"), bronze, mirror, f"{staging}/landing")
+    land_bronze(answers, bronze, mirror, f"{staging}/landing")
 
 
 def landed_prices(spark: SparkSession, bronze: str) -> DataFrame:

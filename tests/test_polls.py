@@ -82,6 +82,21 @@ def test_stream_goes_on_after_errors_and_restarts(spark, ids, tmp_path):
     assert read_bronze(spark, places[0]).count() == 7
 
 
+def test_responses_are_staged_once(spark, ids, tmp_path):
+    places = [f"{tmp_path}/{p}" for p in ("bronze", "mirror", "staging")]
+    for hour in range(2):
+        polls.land_polls(polls.poll_at(spark, utc_timestamp(f"2024-01-05 0{hour}:00:00")), ids, service, *places[:2], f"{places[2]}/{hour}")
+        folders = {str(f.parent) for f in (tmp_path / f"staging/{hour}").rglob("*.parquet")}
+        assert sum("payload" in c or "content" in c for c in (spark.read.parquet(f).columns for f in folders)) == 1
+
+
+def test_no_polls_and_polls_without_a_time_ask_for_nothing(spark, ids, tmp_path):
+    places = [f"{tmp_path}/{p}" for p in ("bronze", "mirror", "staging")]
+    for times in ([TIME, None], [TIME, None], [None], []):
+        polls.land_polls(spark.createDataFrame([(t,) for t in times], "polled_at timestamp"), ids, service, *places)
+        assert prices(spark, places[0]) == prices(spark, places[1]) == expected(ids, [TIME])
+
+
 def test_requests_of_many_polls_are_spread_over_tasks(spark, ids, tmp_path):
     shares = []
 
