@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricevault.functions.timeutil import utc_date
 from pricevault.operators.validate import parse_entries
 from pricevault.plans.jobs import bronze_as_snapshots, land_bronze, read_bronze
-from pricevault.sinks.files import overwrite_parquet, read_if_exists
+from pricevault.sinks.files import only_new, overwrite_parquet, read_if_exists
 from pricevault.sources.poll_times import PollTimes
 from pricevault.sources.price_api import HttpTransport
 from pricevault.workers import ship_package
@@ -68,8 +69,12 @@ def land_polls(polls: DataFrame, ids: DataFrame, service: PriceService, bronze:
     """
     spark = polls.sparkSession
     landed = read_if_exists(spark, bronze, "json", "observed_at timestamp, capture_date date")
+    days = None
     if landed is not None:
-        polls = polls.join(landed.select(F.col("observed_at").alias("polled_at")), "polled_at", "left_anti")
+        day = utc_date(F.col("polled_at"))
+        days = tuple(polls.agg(F.min(day), F.max(day)).first())
+        same_days = landed.where(F.col("capture_date").between(*days))
+        polls = only_new(polls, same_days.select(F.col("observed_at").alias("polled_at")), ["polled_at"])
     overwrite_parquet(polls, f"{staging}/due")
     requests = due_requests(ids, spark.read.parquet(f"{staging}/due"), batch_size)
     name = F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("polled_at").cast("timestamp_ntz")), "yyyyMMdd_HHmmss")
@@ -79,7 +84,7 @@ def land_polls(polls: DataFrame, ids: DataFrame, service: PriceService, bronze:
         F.col("payload").alias("content"),
         F.current_timestamp().alias("landed_at"),
     )
-    land_bronze(answers, bronze, mirror, f"{staging}/landing")
+    land_bronze(answers, bronze, mirror, f"{staging}/landing", days)
 
 
 def landed_prices(spark: SparkSession, bronze: str) -> DataFrame:

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricevault.functions.timeutil import utc_timestamp
-from pricevault.plans import polls
+from pricevault.plans import jobs, polls
 from pricevault.plans.jobs import read_bronze
+from pricevault.sinks.files import only_new
 
 TIME = dt.datetime(2024, 1, 5, 12)
 
@@ -82,6 +83,25 @@ def test_stream_goes_on_after_errors_and_restarts(spark, ids, tmp_path):
     assert read_bronze(spark, places[0]).count() == 7
 
 
+def test_a_poll_searches_only_its_own_day_for_what_landed(spark, ids, tmp_path, monkeypatch):
+    places = [f"{tmp_path}/{p}" for p in ("bronze", "mirror", "staging")]
+    days = [TIME + dt.timedelta(days=d) for d in range(3)]
+    polls.land_polls(spark.createDataFrame([(t,) for t in days], "polled_at timestamp"), ids, service, *places)
+    searched = []
+
+    def searching(batch, stored, keys):
+        searched.append([file for (file,) in stored.select(F.input_file_name()).distinct().collect()])
+        return only_new(batch, stored, keys)
+
+    monkeypatch.setattr(polls, "only_new", searching, raising=False)
+    monkeypatch.setattr(jobs, "only_new", searching)
+    later = days[1] + dt.timedelta(hours=1)
+    polls.land_polls(spark.createDataFrame([(days[1],), (later,)], "polled_at timestamp"), ids, service, *places)
+    polls_found, files_found, _ = searched  # the mirror is compared as a whole
+    assert all("capture_date=2024-01-06" in file for file in polls_found + files_found)
+    assert prices(spark, places[0]) == prices(spark, places[1]) == expected(ids, [*days, later])
+
+
 def test_responses_are_staged_once(spark, ids, tmp_path):
     places = [f"{tmp_path}/{p}" for p in ("bronze", "mirror", "staging")]
     for hour in range(2):
